@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import features as feat
+from churnlens.operators import metrics
 from churnlens.operators import timeline as tl
 from churnlens.sources.tables import load_parsed, read_table
 
@@ -123,3 +124,58 @@ def churn_usage_slice(spark: SparkSession, root: str) -> DataFrame:
 
 def fixed_cutoff_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.fixed_cutoff_feature_table(_tables(spark, root), "2025-01-01 00:00:00")
+
+
+# ----------------------------------------------------------------- evaluation
+
+def _scores(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "holdout_scores")
+
+
+def apply_threshold(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.apply_threshold(_scores(spark, root), 0.5).select(
+        "run_id", "model", "account_id", "outcome", "p_churn", "prediction")
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.roc_auc(_scores(spark, root))
+
+
+def accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.accuracy(_scores(spark, root), 0.5)
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.confusion_matrix(_scores(spark, root), 0.5)
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.classification_report(_scores(spark, root), 0.5)
+
+
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.roc_curve(_scores(spark, root))
+
+
+def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.threshold_sweep(_scores(spark, root))
+
+
+def best_threshold(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.best_threshold(metrics.threshold_sweep(_scores(spark, root)))
+
+
+def evaluation_summary(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.evaluation_summary(_scores(spark, root))
+
+
+def model_comparison_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.model_comparison(_scores(spark, root), 0.5)
+
+
+def top_risk_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.top_risk_accounts(_scores(spark, root), k=100)
+
+
+def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.approx_roc_auc(_scores(spark, root))
