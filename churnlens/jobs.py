@@ -11,10 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlens.operators import clean
 from churnlens.operators import features as feat
 from churnlens.operators import metrics
 from churnlens.operators import timeline as tl
-from churnlens.sources.tables import load_parsed, read_table
+from churnlens.plans import cleaning
+from churnlens.session import scratch_path
+from churnlens.sources import csv
+from churnlens.sources.tables import load_parsed, read_raw, read_table
 
 # Fixed reporting date used as the last-resort anchor by the reports.
 REPORT_AS_OF = "2025-07-01 00:00:00"
@@ -179,3 +183,49 @@ def top_risk_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
     return metrics.approx_roc_auc(_scores(spark, root))
+
+
+# ----------------------------------------------------------------- cleaning and checks
+
+def clean_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    return clean.clean_timestamps(read_table(spark, root, "support_tickets"))
+
+
+def normalize_flags(spark: SparkSession, root: str) -> DataFrame:
+    return clean.normalize_flags(read_table(spark, root, "subscriptions"))
+
+
+def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
+    tickets = clean.clean_timestamps(read_table(spark, root, "support_tickets"))
+    return clean.drop_incomplete(tickets, ["account_id", "submitted_at"])
+
+
+def project_rename(spark: SparkSession, root: str) -> DataFrame:
+    return clean.churn_anchor_candidates(read_table(spark, root, "churn_events"))
+
+
+def clean_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the cleaned layer under the session's checkpoint folder."""
+    out = scratch_path(spark, "cleaned-layer")
+    return cleaning.clean_stage(read_raw(spark, root), out)
+
+
+def input_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    return clean.validation_report(read_raw(spark, root))
+
+
+def quarantine_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Writes quarantined and accepted rows under the session's checkpoint folder."""
+    return cleaning.quarantine_stage(spark, read_raw(spark, root), scratch_path(spark, "quarantine"))
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    return clean.duplicate_key_report(read_raw(spark, root))
+
+
+def csv_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write churn events as header CSV and read them back with the scan rules."""
+    churn = read_table(spark, root, "churn_events")
+    target = scratch_path(spark, "churn-csv")
+    csv.write_csv(churn, target)
+    return csv.read_like(spark, target, churn.schema)
