@@ -10,12 +10,13 @@ the last recorded fact, so that repeated runs give the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.operators import clean
 from churnlens.operators import features as feat
-from churnlens.operators import metrics
+from churnlens.operators import metrics, models, prepare, profile
 from churnlens.operators import timeline as tl
-from churnlens.plans import cleaning
+from churnlens.plans import cleaning, training
 from churnlens.session import scratch_path
 from churnlens.sources import csv
 from churnlens.sources.tables import load_parsed, read_raw, read_table
@@ -229,3 +230,116 @@ def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     target = scratch_path(spark, "churn-csv")
     csv.write_csv(churn, target)
     return csv.read_like(spark, target, churn.schema)
+
+
+# ----------------------------------------------------------------- profile and preparation
+
+def label_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.label_profile(feature_table(spark, root))
+
+
+def top_missing_columns(spark: SparkSession, root: str) -> DataFrame:
+    return profile.top_missing_columns(feature_table(spark, root))
+
+
+def model_inputs(spark: SparkSession, root: str) -> DataFrame:
+    return prepare.model_inputs_table(feature_table(spark, root))
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    ft = feature_table(spark, root).select(tl.KEY, F.col("churn_label").cast("int"))
+    return prepare.stratified_split(ft)
+
+
+def _model_frame(spark: SparkSession, root: str):
+    frame, roles = training.model_frame(feature_table(spark, root))
+    return training.materialize(frame), roles
+
+
+def median_impute(spark: SparkSession, root: str) -> DataFrame:
+    frame, roles = _model_frame(spark, root)
+    medians = prepare.fit_medians(frame, roles.numeric)
+    cols = [c for c in roles.numeric if c in medians]
+    return prepare.long_form(frame, {c: prepare.impute_columns(medians)[c] for c in cols})
+
+
+def approx_median_impute(spark: SparkSession, root: str) -> DataFrame:
+    frame, roles = _model_frame(spark, root)
+    medians = prepare.approx_medians(frame, roles.numeric)
+    cols = [c for c in roles.numeric if c in medians]
+    return prepare.long_form(frame, {c: prepare.impute_columns(medians)[c] for c in cols})
+
+
+def scale_unit_variance(spark: SparkSession, root: str) -> DataFrame:
+    frame, roles = _model_frame(spark, root)
+    prep = prepare.fit_prep(frame, prepare.InputRoles(roles.numeric, ()))
+    return prepare.long_form(frame, prepare.prepared_columns(prep))
+
+
+def mode_impute(spark: SparkSession, root: str) -> DataFrame:
+    frame, roles = _model_frame(spark, root)
+    modes = prepare.fit_modes(frame, roles.categorical)
+    cols = [c for c in roles.categorical if c in modes]
+    return prepare.long_form(frame, {c: F.coalesce(F.col(c), F.lit(modes[c])) for c in cols},
+                             dtype="string")
+
+
+def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
+    frame, roles = _model_frame(spark, root)
+    prep = prepare.fit_prep(frame, prepare.InputRoles((), roles.categorical))
+    return prepare.long_form(frame, prepare.prepared_columns(prep), name="feature")
+
+
+def design_matrix(spark: SparkSession, root: str) -> DataFrame:
+    frame, roles = _model_frame(spark, root)
+    return prepare.design_matrix_long(frame, prepare.fit_prep(frame, roles))
+
+
+def balanced_weights(spark: SparkSession, root: str) -> DataFrame:
+    ft = feature_table(spark, root).select(tl.KEY, F.col("churn_label").cast("int"))
+    return prepare.balanced_weights(ft)
+
+
+# ----------------------------------------------------------------- models
+
+def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Balanced L2 logistic regression fitted on every account."""
+    frame, roles = _model_frame(spark, root)
+    prep = prepare.fit_prep(frame, roles)
+    x = training.materialize(prepare.prep_model(prep).transform(prepare.balanced_weights(frame)))
+    model = models.fit_logistic(x)
+    return models.logistic_coefficients(spark, model, prep.feature_names)
+
+
+def _trained(spark: SparkSession, root: str) -> training.Trained:
+    return training.fit_models(feature_table(spark, root))
+
+
+def random_forest(spark: SparkSession, root: str) -> DataFrame:
+    """The 400-tree forest fitted on the train side, scoring the test side."""
+    t = _trained(spark, root)
+    return t.predictions.select(tl.KEY, F.col("y_true").alias("churn_label"),
+                                F.col("p_churn_rf").alias("p_churn"))
+
+
+def prediction_table(spark: SparkSession, root: str) -> DataFrame:
+    return _trained(spark, root).predictions
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    t = _trained(spark, root)
+    return models.forest_importance(spark, t.forest, t.feature_names)
+
+
+def model_store(spark: SparkSession, root: str) -> DataFrame:
+    """Save both fitted pipelines under the checkpoint folder, load them in a
+    fresh session and score every feature-table row."""
+    t = _trained(spark, root)
+    paths = training.save_models(t, scratch_path(spark, "models"))
+    fresh = spark.newSession()
+    return training.score_saved(fresh, paths, feature_table(fresh, root))
+
+
+def train_and_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Stage three, writing its outputs under the checkpoint folder."""
+    return training.train_stage(spark, feature_table(spark, root), scratch_path(spark, "training"))
