@@ -20,8 +20,12 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space stripped from both ends of date text.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def _trimmed(c: Column | str) -> Column:
-    return F.regexp_replace(_as_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_as_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_time(c: Column | str) -> Column:
@@ -32,7 +36,7 @@ def parse_time(c: Column | str) -> Column:
     """
     text = _trimmed(_as_col(c).cast("string"))
     return F.when(text.rlike(DATE_TEXT_PATTERN),
-                  F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
+                  F.translate(text, "T", " ").try_cast("timestamp_ntz"))
 
 
 def parses(c: Column | str) -> Column:

@@ -24,6 +24,7 @@ from churnlens.functions import flag_int, nan_to_null
 from churnlens.operators.timeline import (KEY, _latest_subscription_struct, _started_by_anchor,
                                           account_timeline, anchors_at, known_account_anchors,
                                           subscription_bridge, tenure_column, window_start)
+from churnlens.session import store_table
 from churnlens.sources.tables import Tables
 
 WINDOWS = (30, 60, 90)
@@ -222,9 +223,16 @@ def _order(df: DataFrame) -> DataFrame:
     return df.select(*ordered, *[c for c in df.columns if c not in ordered])
 
 
-def feature_table(tables: Tables, as_of=None) -> DataFrame:
-    """The point-in-time feature table: one row per account, 51 columns."""
+def feature_table(tables: Tables, as_of=None, store_timeline: bool = True) -> DataFrame:
+    """The point-in-time feature table: one row per account, 51 columns.
+
+    The account timeline (labels and anchors) feeds the base columns and all
+    three fact blocks. With ``store_timeline`` it is computed once and stored
+    as a small account-grain table in the shared checkpoint folder, so the
+    fact tables are not rescanned for every block that needs the anchors."""
     timeline = account_timeline(tables, as_of).select(KEY, *TIMELINE_COLUMNS)
+    if store_timeline:
+        timeline = store_table(timeline, "account-timeline")
     acc = tables.accounts.select(*[c for c in PASS_THROUGH if c in tables.accounts.columns])
     base = acc.join(timeline, KEY, "left")
     anchors = timeline.select(KEY, "ref_date")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import metrics, models, prepare, profile
 from churnlens.operators.prepare import KEY, LABEL
-from churnlens.session import ensure_checkpoint_dir
+from churnlens.session import store_table
 
 
 @dataclass
@@ -42,10 +42,9 @@ def model_frame(features: DataFrame) -> tuple[DataFrame, prepare.InputRoles]:
     return prepare.booleans_as_double(features.select(*cols)), roles
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint in the shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "model-frame") -> DataFrame:
+    """Store the rows in the shared checkpoint folder and read them back."""
+    return store_table(df, name)
 
 
 def fit_models(features: DataFrame, forest: models.ForestParams = models.ForestParams(),

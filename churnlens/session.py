@@ -55,3 +55,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     intermediate tables written by a job (never a machine-local folder)."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def store_table(df, name: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it
+    back: a stage boundary that cuts lineage (lost executors recompute from
+    the stored rows, not from the raw inputs) and lets several later plans
+    share one computation."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
