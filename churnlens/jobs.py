@@ -18,7 +18,7 @@ from churnlens.operators import metrics, models, prepare, profile
 from churnlens.operators import timeline as tl
 from churnlens.plans import cleaning, training
 from churnlens.session import scratch_path
-from churnlens.sources import csv
+from churnlens.sources import csv, layers
 from churnlens.sources.tables import load_parsed, read_raw, read_table
 
 # Fixed reporting date used as the last-resort anchor by the reports.
@@ -131,6 +131,11 @@ def fixed_cutoff_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.fixed_cutoff_feature_table(_tables(spark, root), "2025-01-01 00:00:00")
 
 
+def approx_distinct_features(spark: SparkSession, root: str) -> DataFrame:
+    t, a = _anchors(spark, root)
+    return feat.approx_distinct_features(t, a)
+
+
 # ----------------------------------------------------------------- evaluation
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
@@ -224,6 +229,15 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     return clean.duplicate_key_report(read_raw(spark, root))
 
 
+def load_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Run stage one into a second cleaned location, then load the inputs with
+    an empty first cleaned location: the second layer is chosen."""
+    first = scratch_path(spark, "cleaned-layer-1")
+    second = scratch_path(spark, "cleaned-layer-2")
+    cleaning.clean_stage(read_raw(spark, root), second)
+    return layers.load_report(layers.load_tables(spark, [first, second], root))
+
+
 def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write churn events as header CSV and read them back with the scan rules."""
     churn = read_table(spark, root, "churn_events")

@@ -137,3 +137,8 @@ def _read_rule(table: str) -> str:
 CSV_SCAN = _read_rule("support_tickets")
 
 CSV_SINK = _read_rule("churn_events")
+
+# Row counts of the five inputs as loaded from the second cleaned layer.
+LOAD_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'cleaned_2' AS layer, count(*)::BIGINT AS row_count FROM {t}"
+    for t in ("accounts", "subscriptions", "feature_usage", "support_tickets", "churn_events"))

@@ -261,3 +261,38 @@ def churn_usage_slice(tables: Tables, as_of=None) -> DataFrame:
     usage = usage_window_features(tables, timeline.select(KEY, "ref_date"), windows=(30,))
     return (tables.accounts.select(KEY).join(timeline, KEY, "left")
             .join(usage.select(KEY, "usage_events_30d", "usage_count_sum_30d"), KEY, "left"))
+
+
+def adaptive_feature_blocks(tables: Tables, as_of=None, windows=(30,)) -> DataFrame:
+    """Usage-window and support blocks for inputs that may lack columns.
+
+    Each block keeps only the measures whose source columns exist; without an
+    id column the counts count qualifying rows (repeats included). One row
+    per account; a block's columns are null where the account has no rows."""
+    anchors = account_timeline(tables, as_of).select(KEY, "ref_date")
+    usage = usage_window_features(tables, anchors, windows)
+    support = support_features(tables.tickets, anchors)
+    return assemble_blocks(tables.accounts.select(KEY), usage, support)
+
+
+def approx_distinct_features(tables: Tables, anchors: DataFrame, windows=WINDOWS,
+                             rsd: float = 0.01) -> DataFrame:
+    """Distinct feature names per account and trailing window, estimated with
+    HyperLogLog++ sketches (relative standard deviation ``rsd``).
+
+    The sketches merge map-side, so a very active account is reduced in every
+    task before its partial sketches meet in one place; no per-feature
+    intermediate rows are shuffled. Null exactly where the exact count is
+    null: when the window holds no rows for the account."""
+    windows = sorted(windows)
+    usage = _windowed_usage(tables, anchors, windows[-1])
+    aggs = []
+    for n in windows:
+        inside = F.col("usage_date") >= window_start("ref_date", n)
+        aggs.append(F.count_if(inside).alias(f"_rows_{n}"))
+        aggs.append(F.approx_count_distinct(F.when(inside, F.col("feature_name")), rsd)
+                    .alias(f"_distinct_{n}"))
+    per_account = usage.groupBy(KEY).agg(*aggs)
+    return per_account.select(KEY, *[
+        F.when(F.col(f"_rows_{n}") > 0, F.col(f"_distinct_{n}").cast("long"))
+        .alias(f"distinct_features_{n}d") for n in windows])
