@@ -53,8 +53,14 @@ def _with_below(counts: DataFrame, groups, lags=()) -> DataFrame:
 
 def roc_auc(scores: DataFrame, groups=GROUPS, label=LABEL, score=SCORE) -> DataFrame:
     """Exact AUC: P(score_pos > score_neg) + 0.5 P(tie), over all (pos, neg) pairs."""
+    return roc_auc_from_counts(score_counts(scores, groups, label, score), groups)
+
+
+def roc_auc_from_counts(counts: DataFrame, groups=GROUPS) -> DataFrame:
+    """Exact AUC from a score histogram: one row per (group, score) with
+    ``pos`` and ``neg`` counts, as made by :func:`score_counts`."""
     groups = list(groups)
-    c = _with_below(score_counts(scores, groups, label, score), groups)
+    c = _with_below(counts, groups)
     dec = "decimal(38,0)"
     pairs = (F.col("pos").cast(dec) * F.col("neg_before").cast(dec) * F.lit(2).cast(dec)
              + F.col("pos").cast(dec) * F.col("neg").cast(dec))
