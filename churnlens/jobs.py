@@ -16,7 +16,7 @@ from churnlens.operators import clean
 from churnlens.operators import features as feat
 from churnlens.operators import metrics, models, prepare, profile
 from churnlens.operators import timeline as tl
-from churnlens.plans import cleaning, training
+from churnlens.plans import cleaning, stages, training
 from churnlens.session import scratch_path
 from churnlens.sources import csv, layers
 from churnlens.sources.tables import load_parsed, read_raw, read_table
@@ -357,3 +357,18 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
 def train_and_compare(spark: SparkSession, root: str) -> DataFrame:
     """Stage three, writing its outputs under the checkpoint folder."""
     return training.train_stage(spark, feature_table(spark, root), scratch_path(spark, "training"))
+
+
+# ----------------------------------------------------------------- staged runs
+
+def run_all_stages(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaning, features, training and evaluation in one fresh run folder."""
+    return stages.run_stages(spark, root, scratch_path(spark, "run"), REPORT_AS_OF)
+
+
+def resume_interrupted_run(spark: SparkSession, root: str) -> DataFrame:
+    """A run stopped after its feature stage, then restarted: the report of the
+    restart shows cleaning and features reused, training and evaluation run."""
+    run_dir = scratch_path(spark, "run")
+    stages.run_stages(spark, root, run_dir, REPORT_AS_OF, stop_after="features")
+    return stages.run_stages(spark, root, run_dir, REPORT_AS_OF)
