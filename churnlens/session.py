@@ -13,7 +13,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def make_session(app: str = "churnlens", master: str | None = None,
-                 shuffle_partitions: int | None = None) -> SparkSession:
+                 shuffle_partitions: int | None = None, local_memory: str = "12g") -> SparkSession:
     """A session with AQE on, the UI off and wall-clock (UTC) timestamps.
 
     On a cluster, pass ``master=None`` and let spark-submit decide; the
@@ -23,6 +23,10 @@ def make_session(app: str = "churnlens", master: str | None = None,
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # one JVM runs every task locally; the default 1 GB heap is too
+            # small for several model-fitting tasks at once
+            builder = builder.config("spark.driver.memory", local_memory)
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
