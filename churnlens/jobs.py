@@ -142,6 +142,13 @@ def _scores(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "holdout_scores")
 
 
+def metrics_json_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Nested per-run, per-model metrics at 0.5 written as JSON lines under the
+    checkpoint folder and read back."""
+    report = metrics.metrics_report(_scores(spark, root))
+    return metrics.write_metrics_json(report, scratch_path(spark, "model-metrics"))
+
+
 def apply_threshold(spark: SparkSession, root: str) -> DataFrame:
     return metrics.apply_threshold(_scores(spark, root), 0.5).select(
         "run_id", "model", "account_id", "outcome", "p_churn", "prediction")
@@ -309,6 +316,15 @@ def design_matrix(spark: SparkSession, root: str) -> DataFrame:
     return prepare.design_matrix_long(frame, prepare.fit_prep(frame, roles))
 
 
+def preprocess_pipeline(spark: SparkSession, root: str) -> DataFrame:
+    """The preprocessing fitted on the train side of the 75/25 split: medians
+    and deviations for numerics, modes and categories for text columns."""
+    frame, roles = _model_frame(spark, root)
+    split = training.materialize(prepare.stratified_split(frame))
+    prep = prepare.fit_prep(split.where(F.col("split") == "train"), roles)
+    return prepare.prep_plan(spark, prep)
+
+
 def balanced_weights(spark: SparkSession, root: str) -> DataFrame:
     ft = feature_table(spark, root).select(tl.KEY, F.col("churn_label").cast("int"))
     return prepare.balanced_weights(ft)

@@ -144,6 +144,40 @@ def classification_report(scores: DataFrame, threshold: float = 0.5, groups=GROU
         row("weighted avg", m["weighted_p"], m["weighted_r"], m["weighted_f1"], m["n"]))))
 
 
+def metrics_report(scores: DataFrame, threshold: float = 0.5, groups=GROUPS, label=LABEL,
+                   score=SCORE) -> DataFrame:
+    """One nested record per group: AUC, accuracy, the matrix ``[[tn, fp],
+    [fn, tp]]`` and a class report keyed '0', '1', 'accuracy', 'macro avg',
+    'weighted avg' (supports as doubles), ready for a JSON writer."""
+    groups = list(groups)
+    c = confusion_counts(scores, threshold, groups, label, score)
+    m = report_columns(F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp"))
+    acc = ratio_or_zero(F.col("tn") + F.col("tp"), F.col("rows"))
+
+    def cls(p, r, f, s):
+        return F.struct(p.alias("precision"), r.alias("recall"), f.alias("f1-score"),
+                        s.alias("support"))
+
+    report = F.struct(cls(m["p0"], m["r0"], m["f0"], m["s0"]).alias("0"),
+                      cls(m["p1"], m["r1"], m["f1"], m["s1"]).alias("1"),
+                      acc.alias("accuracy"),
+                      cls(m["macro_p"], m["macro_r"], m["macro_f1"], m["n"]).alias("macro avg"),
+                      cls(m["weighted_p"], m["weighted_r"], m["weighted_f1"], m["n"])
+                      .alias("weighted avg"))
+    auc = roc_auc(scores, groups, label, score).select(*groups, "roc_auc")
+    matrix = F.array(F.array(F.col("tn"), F.col("fp")), F.array(F.col("fn"), F.col("tp")))
+    return (c.join(auc, groups, "left")
+            .select(*groups, "roc_auc", acc.alias("accuracy"), matrix.alias("confusion_matrix"),
+                    report.alias("classification_report")))
+
+
+def write_metrics_json(report: DataFrame, path: str) -> DataFrame:
+    """Write a :func:`metrics_report` as JSON lines (one record per group,
+    replacing earlier output) and read it back with the report's schema."""
+    report.write.mode("overwrite").json(path)
+    return report.sparkSession.read.schema(report.schema).json(path)
+
+
 def roc_curve(scores: DataFrame, groups=GROUPS, label=LABEL, score=SCORE,
               drop_intermediate: bool = True) -> DataFrame:
     """ROC points per group: the origin (null threshold), then one point per

@@ -279,6 +279,21 @@ def design_matrix_long(df: DataFrame, prep: FittedPrep, key: str = KEY) -> DataF
         for i, n in enumerate(names, start=1)])))
 
 
+def prep_plan(spark, prep: FittedPrep) -> DataFrame:
+    """The fitted preprocessing as one row per design-matrix feature, numerics
+    first: position, feature, source column, step ('median_scale' or
+    'mode_one_hot'), the median that fills nulls and the divisor (numerics),
+    or the mode that fills nulls and the category the indicator marks."""
+    rows = [(i, c, c, "median_scale", float(prep.medians[c]), float(prep.scales[c]), None, None)
+            for i, c in enumerate(prep.numeric, start=1)]
+    for c in prep.categorical:
+        for v in prep.categories[c]:
+            rows.append((len(rows) + 1, f"{c}_{v}", c, "mode_one_hot", None, None, prep.modes[c], v))
+    return spark.createDataFrame(rows, "position int, feature string, source_column string, "
+                                       "step string, median double, scale double, "
+                                       "mode string, category string")
+
+
 def booleans_as_double(df: DataFrame) -> DataFrame:
     """Boolean inputs are numeric: true = 1.0, false = 0.0."""
     return df.withColumns({f.name: F.col(f.name).cast("double") for f in df.schema.fields

@@ -8,7 +8,6 @@ iteration read stored rows instead of recomputing the feature plan.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -95,26 +94,11 @@ def test_metrics(predictions: DataFrame) -> DataFrame:
                     (F.col("fn") + F.col("tp")).cast("long").alias("support_1")))
 
 
-def metrics_records(test: DataFrame) -> list[dict]:
-    """The per-model metrics as nested records (matrix and class report)."""
-    out = []
-    for r in test.collect():
-        out.append({
-            "model": r["model"], "roc_auc": r["roc_auc"], "accuracy": r["accuracy"],
-            "confusion_matrix": [[r["tn"], r["fp"]], [r["fn"], r["tp"]]],
-            "classification_report": {
-                "1": {"precision": r["precision_1"], "recall": r["recall_1"], "f1-score": r["f1_1"],
-                      "support": r["support_1"]},
-                "macro avg": {"f1-score": r["macro_f1"]},
-                "weighted avg": {"f1-score": r["weighted_f1"]},
-                "accuracy": r["accuracy"]}})
-    return out
-
-
-def write_metrics_json(spark: SparkSession, test: DataFrame, path: str) -> None:
-    """One JSON record per model, nested like the classic metrics report."""
-    records = [json.dumps(rec) for rec in metrics_records(test)]
-    spark.read.json(spark.sparkContext.parallelize(records, 1)).write.mode("overwrite").json(path)
+def write_metrics_json(predictions: DataFrame, path: str) -> DataFrame:
+    """One nested JSON record per model (AUC, accuracy, matrix, class report
+    at 0.5), written by the executors; returns the records as read back."""
+    return metrics.write_metrics_json(
+        metrics.metrics_report(long_scores(predictions), 0.5, ["model"]), path)
 
 
 def save_models(trained: Trained, base: str) -> dict[str, str]:
@@ -147,7 +131,7 @@ def train_stage(spark: SparkSession, features: DataFrame, out: str,
     profile.top_missing_columns(features).write.mode("overwrite").json(f"{base}/top_missing")
     trained = fit_models(features, forest)
     test = test_metrics(trained.predictions)
-    write_metrics_json(spark, test, f"{base}/model_metrics")
+    write_metrics_json(trained.predictions, f"{base}/model_metrics")
     trained.predictions.write.mode("overwrite").parquet(f"{base}/test_predictions")
     save_models(trained, f"{base}/models")
     (models.forest_importance(spark, trained.forest, trained.feature_names)
