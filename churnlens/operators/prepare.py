@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlens.functions import ranks
 from churnlens.functions.running import hash_bucket, running_before
 
 KEY = "account_id"
@@ -142,13 +143,17 @@ def _unpivot(df: DataFrame, cols: Sequence[str], value) -> DataFrame:
 
 
 def fit_medians(df: DataFrame, cols: Sequence[str]) -> dict:
-    """Exact interpolated median of each column's non-null values (columns with none are absent).
-    One group per column, so the columns' buffers are spread over tasks."""
+    """Exact interpolated median of each column's non-null values (columns with
+    none are absent): the mean of the two middle order statistics, found by
+    range narrowing so no column's values are gathered in one task."""
     if not cols:
         return {}
     long = _unpivot(df, cols, _num).where(F.col("value").isNotNull())
-    rows = long.groupBy("column_name").agg(F.median("value").alias("m")).collect()
-    return {r["column_name"]: float(r["m"]) for r in rows}
+    out = {}
+    for c, (n, vals) in ranks.order_statistics(long, ranks.median_ranks).items():
+        lo, hi = ranks.median_ranks(n)
+        out[c] = (vals[lo] + vals[hi]) / 2
+    return out
 
 
 def approx_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> dict:
