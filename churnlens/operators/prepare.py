@@ -181,32 +181,34 @@ def fit_scales(df: DataFrame, medians: dict) -> dict:
             for c in medians}
 
 
-def fit_modes(df: DataFrame, cols: Sequence[str]) -> dict:
-    """Most frequent non-null value per column, ties to the smallest (code-point order)."""
+def value_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, int]]:
+    """Rows per non-null value of each text column, from one aggregation. The
+    result is as large as the category lists the one-hot step needs anyway."""
     if not cols:
         return {}
     long = _unpivot(df, cols, lambda c: F.col(c)).where(F.col("value").isNotNull())
-    counted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    top = counted.groupBy("column_name").agg(F.max("n").alias("top"))
-    best = (counted.join(top, "column_name").where(F.col("n") == F.col("top"))
-            .groupBy("column_name").agg(F.min("value").alias("mode")).collect())
-    return {r["column_name"]: r["mode"] for r in best}
+    out: dict[str, dict[str, int]] = {}
+    for r in long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).collect():
+        out.setdefault(r["column_name"], {})[r["value"]] = int(r["n"])
+    return out
 
 
-def fit_categories(df: DataFrame, cols: Sequence[str]) -> dict:
-    """Distinct non-null values per column in ascending code-point order."""
-    if not cols:
-        return {}
-    long = _unpivot(df, cols, lambda c: F.col(c)).where(F.col("value").isNotNull())
-    rows = long.groupBy("column_name").agg(F.sort_array(F.collect_set("value")).alias("v")).collect()
-    return {r["column_name"]: list(r["v"]) for r in rows}
+def modes_of(counts: dict[str, dict[str, int]]) -> dict:
+    """Most frequent value per column, ties to the smallest (code-point order)."""
+    return {c: min(v for v, n in vc.items() if n == max(vc.values())) for c, vc in counts.items()}
+
+
+def fit_modes(df: DataFrame, cols: Sequence[str]) -> dict:
+    """Most frequent non-null value per column, ties to the smallest (code-point order)."""
+    return modes_of(value_counts(df, cols))
 
 
 def fit_prep(fit_rows: DataFrame, roles: InputRoles, approximate_medians: bool = False) -> FittedPrep:
     medians = (approx_medians if approximate_medians else fit_medians)(fit_rows, roles.numeric)
     scales = fit_scales(fit_rows, medians)
-    modes = fit_modes(fit_rows, roles.categorical)
-    cats = fit_categories(fit_rows, list(modes))
+    counts = value_counts(fit_rows, roles.categorical)
+    modes = modes_of(counts)
+    cats = {c: sorted(vc) for c, vc in counts.items()}
     numeric = tuple(c for c in roles.numeric if c in medians)
     categorical = tuple(c for c in roles.categorical if c in modes)
     return FittedPrep(medians, scales, modes, cats, numeric, categorical)
