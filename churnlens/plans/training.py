@@ -68,7 +68,10 @@ def fit_models(features: DataFrame, forest: models.ForestParams = models.ForestP
                    .withColumn("y_pred_rf_0_5", (F.col("p_churn_rf") >= 0.5).cast("int"))
                    .select(KEY, "y_true", "p_churn_logreg", "y_pred_logreg_0_5", "p_churn_rf",
                            "y_pred_rf_0_5"))
-    return Trained(prep, prep_model, logistic, forest_model, split, predictions)
+    # scored once: every metric report scans the predictions several times, and
+    # each scan would otherwise ship and run both models again
+    return Trained(prep, prep_model, logistic, forest_model, split,
+                   materialize(predictions, "test-predictions"))
 
 
 def long_scores(predictions: DataFrame) -> DataFrame:
