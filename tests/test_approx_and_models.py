@@ -77,3 +77,12 @@ def test_logistic_regression_matches_direct_solver(spark, root_odd):
     beta = _newton(xs, np.array([r[1] for r in rows], float), np.array([r[2] for r in rows]))
     got = np.concatenate([[model.intercept], model.coefficients.toArray()])
     assert np.allclose(got, beta, rtol=1e-4, atol=1e-4)
+
+
+def test_solver_partitions_follow_row_count(spark):
+    df = spark.range(0, 1000, numPartitions=6)
+    assert models.sized_for_iterations(df, 1000, rows_per_task=1000).rdd.getNumPartitions() == 1
+    assert models.sized_for_iterations(df, 1000, rows_per_task=100).rdd.getNumPartitions() == 10
+    assert models.sized_for_iterations(df, 1000, rows_per_task=200).rdd.getNumPartitions() == 5
+    same = models.sized_for_iterations(df, 1000, rows_per_task=167)
+    assert same.rdd.getNumPartitions() == 6 and same.count() == 1000
