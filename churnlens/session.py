@@ -43,15 +43,30 @@ def make_session(app: str = "churnlens", master: str | None = None,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when
-    none is configured (local runs and tests). On a cluster the setting names
-    a shared folder and is used as given."""
+    """The folder for checkpoints and intermediate tables.
+
+    ``spark.checkpoint.dir`` names it. Where that is unset, a folder given to
+    ``setCheckpointDir`` serves, and a local session gets a fresh temporary
+    one. A cluster session without either raises ValueError: its executors
+    would each write to a disk that the others cannot read.
+    """
+    context = spark.sparkContext
     current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="churnlens-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    if current:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(current)
+        return current
+    if context.getCheckpointDir():
+        return context.getCheckpointDir()
+    if not is_one_process(context.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="churnlens-ckpt-"))
+    return context.getCheckpointDir()
+
+
+def is_one_process(master: str) -> bool:
+    """Whether this master URL runs every task inside the driver's own process."""
+    return master == "local" or master.startswith("local[")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
