@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from churnlens.llm.decontaminate import contamination
 from churnlens.llm.licenses import license_scan
 from churnlens.llm.packing import pack
+from churnlens.llm.page_text import main_text, train_block_tree
 from churnlens.llm.simhash import fingerprint, near_groups
 from churnlens.llm.toxicity import fit_severity, severity
+from churnlens.llm.warc import page_index, page_records, write_archive
+from churnlens.session import scratch_path
 from churnlens.sources.tables import read_table
 
 
@@ -62,3 +65,17 @@ def toxic_severity(spark: SparkSession, tables: str) -> DataFrame:
     documents = read_table(spark, tables, "documents")
     model = fit_severity(documents, read_table(spark, tables, "labels"))
     return documents.select("doc_id", severity(F.col("text"), model).alias("found")).select("doc_id", "found.*")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    text = main_text(F.col("html"), train_block_tree(spark))
+    found = read_table(spark, tables, "pages").select("page_id", "url", text.alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write every web page to a new archive and report what the archive holds for each."""
+    folder = scratch_path(spark, "page-archive")
+    write_archive(page_records(read_table(spark, tables, "pages")), folder)
+    return page_index(spark, folder)
