@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.decontaminate import contamination
+from churnlens.llm.language_model import score_texts
 from churnlens.llm.licenses import license_scan
+from churnlens.llm.neighbours import nearest
 from churnlens.llm.packing import pack
 from churnlens.llm.page_text import main_text, train_block_tree
 from churnlens.llm.simhash import fingerprint, near_groups
@@ -79,3 +81,17 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     folder = scratch_path(spark, "page-archive")
     write_archive(page_records(read_table(spark, tables, "pages")), folder)
     return page_index(spark, folder)
+
+
+def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Log10 probabilities of all documents, learnt from those that are not held out (about six in seven)."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
+    scored = score_texts(documents, documents.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"))
