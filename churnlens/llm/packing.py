@@ -10,6 +10,8 @@ lengths are powers of two, so nothing is ever padded.
 
 from __future__ import annotations
 
+import json
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -21,53 +23,93 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from churnlens.llm.text import per_text
 from churnlens.session import store_table
 
 #: Bytes of a token id, which is kept as little-endian unsigned 32 bits.
 WIDE = 4
+#: Marks tokens that end a word, in vocabularies that have word ends.
+WORD_END = "</w>"
+#: Signs that may follow a word without changing its own tokens.
+SIGNS = ".,;:!?%*&#$|\")"
 #: Partitions whose last windows meet in one merging task: at most this many windows.
 MERGED_PARTITIONS = 1024
 
 
+class WordEncoder:
+    """Token ids of plain words of a byte-level vocabulary with word ends.
+
+    Ranked merges of byte strings give the same ids as the vocabulary's own
+    merges, several times faster. A zero byte stands for the end of a word, so
+    it is joined to the last byte before all other merges.
+    """
+
+    def __init__(self, vocabulary: dict[str, int]):
+        import tiktoken
+
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        ranks, self.ids, self.ends = {}, np.zeros(3 * len(vocabulary), "<u4"), np.zeros(3 * len(vocabulary), bool)
+        for token, number in vocabulary.items():
+            word = token.removesuffix(WORD_END)
+            if any(c not in byte_of for c in word) or token.startswith("<|"):
+                continue
+            ended = token != word
+            rank = number if len(word) > 1 else number + (0 if ended else 2 * len(vocabulary))
+            rank = rank - 256 if len(word) == 1 and ended else rank
+            ranks[bytes(byte_of[c] for c in word) + b"\0" * ended] = rank
+            self.ids[rank], self.ends[rank] = number, ended
+        self.encoding = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        found = np.array(self.encoding.encode_ordinary("\0".join(words) + "\0"))
+        ids, ends = self.ids[found].tobytes(), (np.flatnonzero(self.ends[found]) + 1) * WIDE
+        return [ids[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist())]
+
+
 class TokenIds:
     """Token ids of texts, with those of recent words kept for reuse.
 
     The vocabulary's rules never look across white space, so a text's ids are
-    those of its words in turn.
+    those of its words in turn, and they part letters from the signs after them.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 700_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        model = json.loads(tokenizer_json)["model"]
+        self.plain = WordEncoder(model["vocab"]) if model.get("end_of_word_suffix") == WORD_END else None
         self.most_words, self.known = most_words, {}
 
     def learn(self, words: set[str]) -> None:
         """Encode words that are not known yet."""
         if len(self.known) > self.most_words:
             self.known.clear()
-        plain, ended = {}, []
+        plain, other = {}, set()
         for word in words:
             if word in self.known:
                 continue
-            if word.isascii() and word[-1:] in (".", ",") and word[-2:-1].isalpha():
-                ended.append(word)
-                plain.setdefault(word[:-1].lower(), []).append(word[:-1])
-                plain.setdefault(word[-1], []).append(word[-1])
+            stem = word.rstrip(SIGNS)
+            lower = stem.lower()
+            if self.plain and lower.isalpha() and "\u03a3" not in stem and unicodedata.is_normalized("NFC", stem):
+                plain[word] = lower, word[len(stem):]
+                if plain[word][1] not in self.known:
+                    other.add(plain[word][1])
             else:
-                plain.setdefault(word.lower() if word.isascii() and word.isalpha() else word, []).append(word)
-        new = [w for w in plain if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                other.add(word)
+        other = list(other)
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for word, forms in plain.items():
-            for form in forms:
-                self.known[form] = self.known[word]
-        for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-
-    def encode(self, text: str | None) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
+        stems = list({stem for stem, _ in plain.values()})
+        ids = dict(zip(stems, self.plain.encode(stems))) if plain else {}
+        for word, (stem, signs) in plain.items():
+            self.known[word] = ids[stem] + self.known[signs]
+
+    def encode(self, text: str) -> bytes:
+        words = text.replace("\n", " ").split(" ")
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
@@ -86,19 +128,6 @@ def token_ids_of(tokenizer_json: str) -> TokenIds:
     return TOKENIZERS[key]
 
 
-def tokenize(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids``: each whole text's token ids and the end id, as little-endian bytes."""
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
-    end = np.array([end_id], "<u4").tobytes()
-
-    def make():
-        encoder = token_ids_of(shared.value)
-        return lambda text: (encoder.encode((text or b"").decode()) + end,)
-
-    ids = per_text(make, StructType([StructField("ids", BinaryType())]), F.col("text"))
-    return documents.select("doc_id", ids["ids"].alias("ids"))
-
-
 class OpenWindows:
     """At most ``most`` open windows of ``size`` tokens; ``done`` collects complete ones.
 
@@ -190,12 +219,14 @@ def pack(documents: DataFrame, tokenizer_json: str, window: int = 2048, open_win
     fields = StructType([documents.schema["doc_id"], *(StructField(n, LongType()) for n in names),
                          StructField("ids", BinaryType())])
     schema = to_arrow_schema(fields)
+    tokenizer = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = token_ids_of(tokenizer.value), np.array([end_id], "<u4").tobytes()
         space, number = OpenWindows(window, open_windows), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for doc, ids in zip(batch[0], batch[1]):
-                ids = ids.as_py()
+            for doc, text in zip(batch[0], batch[1]):
+                ids = encoder.encode(text.as_py() or "") + end
                 space.place((doc.as_py(), 0, ids, len(ids) // WIDE))
             yield piece_rows(space.done, number, False, schema)
             number += len(space.done)
@@ -213,7 +244,7 @@ def pack(documents: DataFrame, tokenizer_json: str, window: int = 2048, open_win
         return pa.Table.from_batches(
             [piece_rows([*space.done, *powers_of_two(space.merge())], first, False, schema)])
 
-    filled = store_table(tokenize(documents, tokenizer_json, end_id).mapInArrow(fill, fields), "packed-pieces")
+    filled = store_table(documents.select("doc_id", "text").mapInArrow(fill, fields), "packed-pieces")
     group = F.shiftright("sequence_id", 32) / MERGED_PARTITIONS
     merged = filled.where("ids IS NOT NULL").groupBy(F.floor(group)).applyInArrow(merge, fields)
     return filled.where("ids IS NULL").unionByName(merged).drop("ids")

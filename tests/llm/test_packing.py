@@ -1,11 +1,12 @@
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from churnlens.llm.packing import pack
+from churnlens.llm.packing import TokenIds, pack
 from tests.llm.made_texts import documents, odd_texts, prose
 
 
@@ -48,3 +49,12 @@ def test_each_sequence_cuts_one_document_at_most(spark, vocabulary):
     table = documents(spark, [prose(i, 20 + i % 200) for i in range(600)]).coalesce(1)
     pieces = pack(table, vocabulary, 1024, 16).toPandas()
     assert len(pieces) - 600 <= pieces["sequence_id"].nunique()
+
+
+def test_ids_equal_those_of_the_tokenizer(vocabulary):
+    rng, plain, own = random.Random(1), Tokenizer.from_str(vocabulary), TokenIds(vocabulary, most_words=500)
+    signs = "abcdefghijklmnopqrstuvwxyzABCéÉßñΣσİıжЖ漢 \t\n0123'.,%*!?-_́Å\xa0\x00"
+    for i in range(3_000):
+        text = "".join(rng.choices(signs, k=rng.randrange(60))) + prose(i, 5)
+        ids = np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert own.encode(text) == ids, text
