@@ -20,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from churnlens.llm.text import per_text, spaced_words
+from churnlens.llm.text import spaced_words
 from churnlens.session import store_table
 
 #: Stands for the end of a text, and for what comes before its first word.
@@ -32,6 +33,8 @@ BLOCK_BITS = 1 << 19
 PROBES = 4
 #: Rows after which a task hands on the counts that it holds.
 HELD = 3_000_000
+#: Tokens whose probabilities are looked up at once.
+TOGETHER = 200_000
 
 
 def mix(keys: np.ndarray) -> np.ndarray:
@@ -66,10 +69,10 @@ class CountFilter:
         levels, open_ones = np.zeros(len(keys), np.int64), np.arange(len(keys))
         while len(open_ones):
             block, places = entry_bits(keys[open_ones], levels[open_ones] + 1, len(self.bits))
-            held = np.ones(len(open_ones), bool)
-            for at in places:
-                held &= (self.bits[block, at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-            open_ones = open_ones[held]
+            for probe in range(len(places)):
+                at = places[probe]
+                held = (self.bits[block, at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+                open_ones, block, places = open_ones[held], block[held], places[:, held]
             levels[open_ones] += 1
         return np.where(levels > 0, 0.75 * 2.0 ** levels - 0.5, 0.0)
 
@@ -105,7 +108,7 @@ def build_filter(pairs: DataFrame, bits_per_entry: int, most_mb: int) -> CountFi
              .mapInArrow(blocks_of, "pair long, level long, block long"))
     filled = dealt.groupBy("block").applyInArrow(fill, "block long, bits binary")
     bits = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
-    for row in filled.toLocalIterator():
+    for row in filled.collect():
         bits[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return CountFilter(bits)
 
@@ -166,7 +169,7 @@ PARTS = StructType([
 
 
 def score_texts(documents: DataFrame, training: DataFrame, frequent_words: int = 150_000, pair_share: float = 0.3,
-                bits_per_entry: int = 12, most_filter_mb: int = 128) -> DataFrame:
+                bits_per_entry: int = 8, most_filter_mb: int = 96) -> DataFrame:
     """Log10 probabilities of all whole texts under counts of the ``training`` texts.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens
@@ -187,26 +190,41 @@ def score_texts(documents: DataFrame, training: DataFrame, frequent_words: int =
     pair_counts = context.broadcast(build_filter(pairs, bits_per_entry, most_filter_mb).bits)
     rest_share = math.log10(1 - pair_share)
 
-    def make():
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         place, known, pairs = places.value.get, counts.value, CountFilter(pair_counts.value)
         chance = (np.append(known, 0) + 1) / 10 ** whole
+        first = place(END, -1)
 
-        def one(text):
-            tokens = [*spaced_words(text), END]
+        def part(tokens: list[bytes], starts: list[int]) -> pa.Array:
             line = np.array([*map(place, tokens, repeat(-1))], np.int64)
-            frequent = line >= 0
-            base = float(np.log10(chance[line[frequent]]).sum())
-            before = np.concatenate([[place(END, -1)], line[:-1]])
-            mixed = (1 - pair_share) * chance[line]
+            before = np.r_[first, line[:-1]]
+            before[starts] = first
+            frequent, mixed = line >= 0, (1 - pair_share) * chance[line]
             both = np.flatnonzero(frequent & (before >= 0))
-            held = pairs.counts(pair_keys(before[both], line[both]))
-            mixed[both] += pair_share * np.minimum(1, held / known[before[both]]) if len(known) else 0
-            score = float(np.log10(mixed[frequent]).sum())
-            return len(tokens), int(frequent.sum()), base, score, [tokens[i] for i in np.flatnonzero(~frequent)]
-        return one
+            if len(known):
+                mixed[both] += pair_share * np.minimum(1, pairs.counts(pair_keys(before[both], line[both])) / known[before[both]])
+            sums = [np.add.reduceat(x, starts) for x in (
+                np.ones(len(line), np.int64), frequent.astype(np.int64), np.where(frequent, np.log10(chance[line]), 0),
+                np.where(frequent, np.log10(mixed), 0))]
+            rare = pa.array([tokens[i] for i in np.flatnonzero(~frequent)], pa.binary())
+            ends = np.r_[0, np.cumsum(sums[0] - sums[1])].astype(np.int32)
+            return pa.StructArray.from_arrays([*map(pa.array, sums), pa.ListArray.from_arrays(ends, rare)], PARTS.names)
 
+        for batch in batches:
+            done, tokens, starts = [pa.array([], to_arrow_type(PARTS))], [], []
+            for text in batch:
+                starts.append(len(tokens))
+                tokens += [*spaced_words(text.as_py()), END]
+                if len(tokens) > TOGETHER:
+                    done.append(part(tokens, starts).cast(done[0].type))
+                    tokens, starts = [], []
+            if tokens:
+                done.append(part(tokens, starts).cast(done[0].type))
+            yield pa.concat_arrays(done)
+
+    scored = F.arrow_udf(score, PARTS).asNondeterministic()(F.col("text").cast("binary"))
     parts = store_table(documents.select("doc_id", F.monotonically_increasing_id().alias("row"),
-                                         per_text(make, PARTS, F.col("text")).alias("part")), "scored-texts")
+                                         scored.alias("part")), "scored-texts")
     rare = parts.select("row", F.explode("part.rare").alias("word")).join(words, "word", "left")
     rare = rare.groupBy("row").agg(
         F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1) - whole).alias("base"),
