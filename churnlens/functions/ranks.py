@@ -4,10 +4,9 @@ An exact median aggregate keeps every distinct value of a column in one
 buffer in one task. Here each target rank is instead found by narrowing a
 value range: every pass histograms the rows inside the current range into
 fixed-width buckets (one partial aggregation, a small shuffle of bucket
-counts) and keeps the bucket that holds the rank. Once a range holds at most
-``max_rows`` rows, its distinct values and their counts are brought to the
-driver and the rank is read off exactly. What reaches the driver per pass is
-bounded by ``buckets`` and ``max_rows``, never by the data size.
+counts) and keeps the bucket that holds the rank, until all rows in it have one
+value. What reaches the driver per pass is bounded by ``buckets``, never by the
+data size.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
-MAX_ROWS = 100_000
 
 
 def _bounds(spark, state: dict, targets: Sequence) -> DataFrame:
@@ -33,8 +31,8 @@ def _in_range(long: DataFrame, key: str, value: str, bounds: DataFrame) -> DataF
 
 
 def order_statistics(long: DataFrame, ranks_for: Callable[[int], Sequence[int]],
-                     key: str = "column_name", value: str = "value", buckets: int = BUCKETS,
-                     max_rows: int = MAX_ROWS) -> dict[str, tuple[int, dict[int, float]]]:
+                     key: str = "column_name", value: str = "value", buckets: int = BUCKETS
+                     ) -> dict[str, tuple[int, dict[int, float]]]:
     """For each ``key`` of a long table of non-null double ``value`` rows:
     ``(n, {rank: value})`` where ``rank`` runs over ``ranks_for(n)`` (0-based,
     ascending order, ties counted once per row)."""
@@ -46,12 +44,11 @@ def order_statistics(long: DataFrame, ranks_for: Callable[[int], Sequence[int]],
     state = {}
     for r in stats:
         for rank in sorted(set(ranks_for(int(r["n"])))):
-            state[(r[key], int(rank))] = {"lo": r["lo"], "hi": r["hi"], "below": 0,
-                                          "inside": int(r["n"])}
+            state[(r[key], int(rank))] = {"lo": r["lo"], "hi": r["hi"], "below": 0}
     found: dict = {t: s["lo"] for t, s in state.items() if s["lo"] == s["hi"]}
 
     while True:
-        refine = [t for t, s in state.items() if t not in found and s["inside"] > max_rows]
+        refine = [t for t, s in state.items() if t not in found]
         if not refine:
             break
         j = _in_range(long, key, value, _bounds(spark, state, refine))
@@ -73,27 +70,12 @@ def order_statistics(long: DataFrame, ranks_for: Callable[[int], Sequence[int]],
             seen = s["below"]
             for h in sorted(per.get(t, []), key=lambda h: h["_b"]):
                 if seen + h["n"] > t[1]:
-                    s.update(lo=h["lo"], hi=h["hi"], below=seen, inside=int(h["n"]))
+                    s.update(lo=h["lo"], hi=h["hi"], below=seen)
                     break
                 seen += h["n"]
             if s["lo"] == s["hi"]:
                 found[t] = s["lo"]
 
-    rest = [t for t in state if t not in found]
-    if rest:
-        j = _in_range(long, key, value, _bounds(spark, state, rest))
-        vals = j.groupBy("_key", "_rank", value).agg(F.count(F.lit(1)).alias("n")).collect()
-        per = {}
-        for v in vals:
-            per.setdefault((v["_key"], int(v["_rank"])), []).append((v[value], int(v["n"])))
-        for t in rest:
-            seen = state[t]["below"]
-            for v, n in sorted(per.get(t, [])):
-                if seen + n > t[1]:
-                    found[t] = v
-                    break
-                seen += n
-
     out: dict = {k: (n, {}) for k, n in counts.items()}
     for (k, rank), v in found.items():
         out[k][1][rank] = float(v)

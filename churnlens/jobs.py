@@ -116,7 +116,14 @@ def assemble_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return feat.feature_table(_tables(spark, root), REPORT_AS_OF)
+    """Stage two, writing its table, preview and label profile under the checkpoint folder."""
+    tables = layers.load_tables(spark, [], root).tables
+    return stages.write_features(tables, scratch_path(spark, "features"), REPORT_AS_OF)
+
+
+def _account_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table as a plan only, for reports that read few of its columns."""
+    return feat.feature_table(_tables(spark, root), REPORT_AS_OF, store_timeline=False)
 
 
 def feature_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +190,8 @@ def best_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluation_summary(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.evaluation_summary(_scores(spark, root))
+    """Stage four, writing its outputs under the checkpoint folder."""
+    return stages.write_evaluation(_scores(spark, root), scratch_path(spark, "evaluation"))
 
 
 def model_comparison_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -268,7 +276,7 @@ def model_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
-    ft = feature_table(spark, root).select(tl.KEY, F.col("churn_label").cast("int"))
+    ft = _account_labels(spark, root).select(tl.KEY, F.col("churn_label").cast("int"))
     return prepare.stratified_split(ft)
 
 
@@ -326,7 +334,7 @@ def preprocess_pipeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balanced_weights(spark: SparkSession, root: str) -> DataFrame:
-    ft = feature_table(spark, root).select(tl.KEY, F.col("churn_label").cast("int"))
+    ft = _account_labels(spark, root).select(tl.KEY, F.col("churn_label").cast("int"))
     return prepare.balanced_weights(ft)
 
 

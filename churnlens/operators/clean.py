@@ -178,28 +178,3 @@ def quarantine_tagged(raw: Tables) -> dict[str, DataFrame]:
         out[name] = (tagged.withColumn("quarantine_reason", _reason(key, time))
                      .select(*frames[name].columns, "quarantine_reason"))
     return out
-
-
-def quarantine_counts(raw: Tables) -> DataFrame:
-    """Rows set aside per table and reason. Fact rows are first reduced to one
-    row per (parent key, null_key, bad_time), so the parent check joins a
-    small table, not the raw facts."""
-    parents = _valid_parents(raw)
-    frames = raw.by_name()
-    parts = []
-    for name, (key, time) in QUARANTINE_RULES.items():
-        reduced = (frames[name]
-                   .groupBy(key, (~parses(time)).alias("_bad"))
-                   .agg(F.count(F.lit(1)).alias("_n")))
-        parent = parents[name].select(F.col(parents[name].columns[0]).alias(key),
-                                      F.lit(True).alias("_parent"))
-        reason = (F.when(F.col(key).isNull(), F.lit("null_key"))
-                  .when(F.col("_bad"), F.lit("bad_time"))
-                  .when(F.col("_parent").isNull(), F.lit("unknown_parent")))
-        parts.append(reduced.join(parent, key, "left")
-                     .select(F.lit(name).alias("table_name"), reason.alias("reason"), "_n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (out.where(F.col("reason").isNotNull())
-            .groupBy("table_name", "reason").agg(F.sum("_n").cast("long").alias("row_count")))

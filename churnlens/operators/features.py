@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from churnlens.functions import flag_int, nan_to_null
 from churnlens.operators.timeline import (KEY, _latest_subscription_struct, _started_by_anchor,
-                                          account_timeline, anchors_at, known_account_anchors,
-                                          subscription_bridge, tenure_column, window_start)
+                                          account_timeline, anchors_at, join_anchors,
+                                          known_account_anchors, subscription_bridge, tenure_column, window_start)
 from churnlens.session import store_table
 from churnlens.sources.tables import Tables
 
@@ -179,8 +179,8 @@ def usage_window_features(tables: Tables, anchors: DataFrame, windows=WINDOWS) -
 def support_features(tickets: DataFrame, anchors: DataFrame) -> DataFrame:
     """Measures over the tickets each account submitted by its anchor (repeats
     count each time; ``closed_at`` plays no part)."""
-    t = (tickets.where(F.col(KEY).isNotNull() & F.col("submitted_at").isNotNull())
-         .join(known_account_anchors(anchors), KEY)
+    dated = tickets.where(F.col(KEY).isNotNull() & F.col("submitted_at").isNotNull())
+    t = (join_anchors(dated, anchors, "ticket_id")
          .where(F.col("submitted_at") <= F.col("ref_date")))
     aggs = [F.count_distinct("ticket_id").alias("tickets") if _has(t, "ticket_id")
             else F.count(F.col("submitted_at")).alias("tickets")]

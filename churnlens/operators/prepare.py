@@ -252,12 +252,6 @@ def prep_model(prep: FittedPrep, output: str = FEATURES) -> PipelineModel:
     return PipelineModel(stages=[sql, assembler])
 
 
-def feature_names_of(model: PipelineModel) -> list[str]:
-    """Design-matrix feature names, read back from a (possibly loaded) prep pipeline."""
-    assembler = [s for s in model.stages if isinstance(s, VectorAssembler)][-1]
-    return [c[len(PREFIX):] for c in assembler.getInputCols()]
-
-
 def prepared_columns(prep: FittedPrep) -> dict[str, Column]:
     """The same transform as DataFrame columns (long-form reports use these)."""
     out = {}

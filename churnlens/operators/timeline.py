@@ -174,25 +174,42 @@ def known_account_anchors(anchors: DataFrame) -> DataFrame:
     return anchors.where(F.col(KEY).isNotNull()).select(KEY, "ref_date")
 
 
+#: Parts into which each account's facts are dealt before they meet its anchor.
+FACT_PARTS = 16
+
+
+def join_anchors(facts: DataFrame, anchors: DataFrame, fact_id: str) -> DataFrame:
+    """Facts of known accounts with their account's ``ref_date``.
+
+    An account's facts are dealt over ``FACT_PARTS`` join keys by a hash of
+    ``fact_id`` (a column that differs between facts; without it, of all
+    columns), so one very active account does not fill one task, and a later
+    aggregation by account starts with partial results."""
+    by = [fact_id] if fact_id in facts.columns else facts.columns
+    part = F.pmod(F.xxhash64(*by), F.lit(FACT_PARTS)).cast("int")
+    every_part = known_account_anchors(anchors).withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.lit(FACT_PARTS - 1))))
+    return facts.withColumn("_part", part).join(every_part, [KEY, "_part"]).drop("_part")
+
+
 def point_in_time_history(tables: Tables, anchors: DataFrame) -> DataFrame:
     """As-of cut-off of subscriptions (by start), usage (by date, via its
     subscription's account) and tickets (by submission) at each account's anchor."""
-    anchors = known_account_anchors(anchors)
     subs = (tables.subscriptions.where(F.col(KEY).isNotNull())
             .select(F.lit("subscriptions").alias("fact_table"),
                     F.col("subscription_id").alias("fact_id"), KEY,
                     F.col("start_date").alias("fact_time")))
-    usage = (tables.usage.where(F.col("subscription_id").isNotNull())
-             .join(subscription_bridge(tables.subscriptions), "subscription_id")
-             .select(F.lit("feature_usage").alias("fact_table"),
-                     F.col("usage_id").alias("fact_id"), KEY,
-                     F.col("usage_date").alias("fact_time")))
     tick = (tables.tickets.where(F.col(KEY).isNotNull())
             .select(F.lit("support_tickets").alias("fact_table"),
                     F.col("ticket_id").alias("fact_id"), KEY,
                     F.col("submitted_at").alias("fact_time")))
-    facts = subs.unionByName(usage).unionByName(tick).where(F.col("fact_time").isNotNull())
-    return (facts.join(anchors, KEY)
+    # usage meets one table of subscription, account and anchor, and is shuffled once
+    sub_anchor = subscription_bridge(tables.subscriptions).join(known_account_anchors(anchors), KEY)
+    usage = (tables.usage.join(sub_anchor, "subscription_id")
+             .select(F.lit("feature_usage").alias("fact_table"),
+                     F.col("usage_id").alias("fact_id"), KEY,
+                     F.col("usage_date").alias("fact_time"), "ref_date"))
+    return (join_anchors(subs.unionByName(tick), anchors, "fact_id").unionByName(usage)
             .where(F.col("fact_time") <= F.col("ref_date"))
             .select("fact_table", "fact_id", KEY, "fact_time", "ref_date"))
 
@@ -232,6 +249,6 @@ def _latest_subscription_struct(subs: DataFrame) -> Column:
 
 
 def _started_by_anchor(subscriptions: DataFrame, anchors: DataFrame) -> DataFrame:
-    return (subscriptions.where(F.col(KEY).isNotNull() & F.col("start_date").isNotNull())
-            .join(known_account_anchors(anchors), KEY)
+    dated = subscriptions.where(F.col(KEY).isNotNull() & F.col("start_date").isNotNull())
+    return (join_anchors(dated, anchors, "subscription_id")
             .where(F.col("start_date") <= F.col("ref_date")))

@@ -11,6 +11,7 @@ run again, so no stage ever combines outputs of two different runs.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.operators import features as feat
-from churnlens.operators import metrics
+from churnlens.operators import metrics, profile
 from churnlens.plans import cleaning, training
+from churnlens.session import store_table
 from churnlens.sources import fs, layers
-from churnlens.sources.tables import read_raw
+from churnlens.sources.tables import Tables, read_raw
 
 STAGES = ("cleaning", "features", "training", "evaluation")
 
@@ -52,12 +54,36 @@ def _clean(spark: SparkSession, raw_root: str, done: dict, out: str, as_of) -> i
     return spark.read.parquet(f"{out}/accounts_clean").count()
 
 
-def _features(spark: SparkSession, raw_root: str, done: dict, out: str, as_of) -> int:
-    loaded = layers.load_tables(spark, [done["cleaning"]], raw_root)
-    feat.feature_table(loaded.tables, as_of).write.mode("overwrite").parquet(f"{out}/feature_table")
-    stored = spark.read.parquet(f"{out}/feature_table")
+def write_features(tables: Tables, out: str, as_of=None) -> DataFrame:
+    """Write the feature table, its 50-row preview and its label profile under
+    ``out``, replacing earlier ones; returns the stored table."""
+    feat.feature_table(tables, as_of).write.mode("overwrite").parquet(f"{out}/feature_table")
+    stored = tables.accounts.sparkSession.read.parquet(f"{out}/feature_table")
     feat.feature_preview(stored).write.mode("overwrite").parquet(f"{out}/feature_preview")
-    return stored.count()
+    profile.label_profile(stored).write.mode("overwrite").json(f"{out}/label_profile")
+    return stored
+
+
+def write_evaluation(scores: DataFrame, out: str, forest: str = "random_forest") -> DataFrame:
+    """Write the evaluation of both models under ``out``, replacing earlier ones:
+    the forest's threshold sweep (best F1 first), ROC points, the forest's
+    confusion cells at 0.5 and at its best threshold, and the summary, which is returned."""
+    own = scores.where(F.col("model") == forest)
+    sweep = store_table(metrics.threshold_sweep(own), "threshold-sweep")
+    cells = ["run_id", "threshold", "tn", "fp", "fn", "tp"]
+    at_half = metrics.confusion_counts(own, 0.5).withColumn("threshold", F.lit(0.5)).select(*cells)
+    best = metrics.best_threshold(sweep).select(*cells)
+    outputs = {"threshold_sweep": sweep.orderBy("run_id", F.desc("f1"), "threshold").coalesce(1),
+               "roc_curve": metrics.roc_curve(scores),
+               "confusion": at_half.withColumn("kind", F.lit("half")).unionByName(best.withColumn("kind", F.lit("best"))),
+               "summary": metrics.evaluation_summary(scores)}
+    for name, table in outputs.items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+    return scores.sparkSession.read.parquet(f"{out}/summary")
+
+
+def _features(spark: SparkSession, raw_root: str, done: dict, out: str, as_of) -> int:
+    return write_features(layers.load_tables(spark, [done["cleaning"]], raw_root).tables, out, as_of).count()
 
 
 def _training(spark: SparkSession, raw_root: str, done: dict, out: str, as_of) -> int:
@@ -69,10 +95,7 @@ def _training(spark: SparkSession, raw_root: str, done: dict, out: str, as_of) -
 def _evaluation(spark: SparkSession, raw_root: str, done: dict, out: str, as_of) -> int:
     predictions = spark.read.parquet(f"{done['training']}/test_predictions")
     scores = training.long_scores(predictions).withColumn("run_id", F.lit(1).cast("long"))
-    metrics.evaluation_summary(scores).write.mode("overwrite").parquet(f"{out}/summary")
-    metrics.roc_curve(scores).write.mode("overwrite").parquet(f"{out}/roc_curve")
-    metrics.threshold_sweep(scores).write.mode("overwrite").parquet(f"{out}/threshold_sweep")
-    return spark.read.parquet(f"{out}/summary").count()
+    return write_evaluation(scores, out).count()
 
 
 STAGE_JOBS: dict[str, Callable] = {"cleaning": _clean, "features": _features,
@@ -83,8 +106,10 @@ def run_stages(spark: SparkSession, raw_root: str, run_dir: str, as_of=None,
                stop_after: str | None = None) -> DataFrame:
     """Run (or resume) the four stages in order; returns one report row per
     stage: reused, ran, or not_run (after ``stop_after``), with its output
-    folder and the row count of its main output."""
+    folder and the row count of its main output. A stage that ran for another
+    input folder or as-of date is run again."""
     run = RunFolder(run_dir)
+    settings = {"input": raw_root, "as_of": None if as_of is None else str(as_of)}
     done: dict[str, str] = {}
     report = []
     redo = False
@@ -93,15 +118,16 @@ def run_stages(spark: SparkSession, raw_root: str, run_dir: str, as_of=None,
         if stopped:
             report.append((stage, "not_run", None, None))
             continue
-        previous = None if redo else fs.read_marker(spark, run.marker(stage))
-        if previous:
+        found = None if redo else json.loads(fs.read_marker(spark, run.marker(stage)) or "null")
+        if found and {k: found[k] for k in settings} == settings:
+            previous = found["output"]
             done[stage] = previous
             report.append((stage, "reused", previous, None))
         else:
             redo = True
             out = run.new_attempt(stage)
             rows = STAGE_JOBS[stage](spark, raw_root, done, out, as_of)
-            fs.write_marker(spark, run.marker(stage), out)
+            fs.write_marker(spark, run.marker(stage), json.dumps({**settings, "output": out}))
             done[stage] = out
             report.append((stage, "ran", out, int(rows)))
         stopped = stage == stop_after

@@ -87,9 +87,3 @@ def parse_dates(tables: Tables, include_closed: bool = True) -> Tables:
 def load_parsed(spark: SparkSession, root: str) -> Tables:
     """Raw inputs from ``root`` with all date columns parsed."""
     return parse_dates(read_raw(spark, root))
-
-
-def read_scores(spark: SparkSession, root: str) -> DataFrame:
-    """The score log: run_id, model, account_id, scored_at, outcome, p_churn."""
-    return read_table(spark, root, "holdout_scores")
-

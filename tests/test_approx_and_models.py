@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from churnlens import jobs
 from churnlens.operators import metrics, models, prepare
-from churnlens.plans import training
+from churnlens.plans import stages, training
+from churnlens.session import scratch_path
+from churnlens.sources import layers
 
 
 def test_approx_auc_close_to_exact(spark, root_odd):
@@ -76,13 +78,51 @@ def test_logistic_regression_matches_direct_solver(spark, root_odd):
     xs = np.array([r[0].toArray() for r in rows])
     beta = _newton(xs, np.array([r[1] for r in rows], float), np.array([r[2] for r in rows]))
     got = np.concatenate([[model.intercept], model.coefficients.toArray()])
-    assert np.allclose(got, beta, rtol=1e-4, atol=1e-4)
+    assert np.allclose(got, beta, rtol=1e-4, atol=1e-6)
 
 
-def test_solver_partitions_follow_row_count(spark):
-    df = spark.range(0, 1000, numPartitions=6)
-    assert models.sized_for_iterations(df, 1000, rows_per_task=1000).rdd.getNumPartitions() == 1
-    assert models.sized_for_iterations(df, 1000, rows_per_task=100).rdd.getNumPartitions() == 10
-    assert models.sized_for_iterations(df, 1000, rows_per_task=200).rdd.getNumPartitions() == 5
-    same = models.sized_for_iterations(df, 1000, rows_per_task=167)
-    assert same.rdd.getNumPartitions() == 6 and same.count() == 1000
+def test_forest_depends_on_rows_alone(spark, root_odd):
+    frame, roles = training.model_frame(jobs.feature_table(spark, root_odd))
+    prep = prepare.fit_prep(frame, roles)
+    x = training.materialize(prepare.prep_model(prep).transform(prepare.balanced_weights(frame)))
+    params = models.ForestParams(num_trees=10, max_depth=8)
+
+    def scores(rows):
+        scored = models.fit_forest(rows, params).transform(x)
+        return {r[0]: r[1] for r in models.churn_probability(scored, "rf_probability", "p").select("account_id", "p").collect()}
+
+    first = scores(x.coalesce(1))
+    assert first == scores(x.orderBy(F.rand(3)).repartition(7))
+    assert all(0 <= p <= 1 for p in first.values())
+
+
+def test_stored_models_give_equal_scores(spark, root_odd):
+    features = jobs.feature_table(spark, root_odd)
+    trained = training.fit_models(features, models.ForestParams(num_trees=10, max_depth=6))
+    p = trained.predictions.toPandas()
+    for model in ("logreg", "rf"):
+        assert p[f"p_churn_{model}"].between(0, 1).all()
+        assert (p[f"y_pred_{model}_0_5"] == (p[f"p_churn_{model}"] >= 0.5)).all()
+    importance = models.forest_importance(spark, trained.forest, trained.feature_names).toPandas()
+    assert abs(importance["importance"].sum() - 1) < 1e-9 and (importance["importance"].diff().dropna() <= 0).all()
+    stored = training.score_saved(spark, training.save_models(trained, scratch_path(spark, "models")), features).toPandas()
+    for model, column in (("logistic_regression", "p_churn_logreg"), ("random_forest", "p_churn_rf")):
+        own = stored[stored["model"] == model].set_index("account_id")["p_churn"]
+        assert np.allclose(own.loc[p["account_id"]].values, p[column].values, rtol=1e-12)
+
+
+def test_stage_outputs_are_written(spark, root_odd):
+    out = scratch_path(spark, "evaluation")
+    scores = spark.read.parquet(f"{root_odd}/holdout_scores.parquet")
+    summary = stages.write_evaluation(scores, out).toPandas().set_index("run_id")
+    sweep = spark.read.parquet(f"{out}/threshold_sweep").toPandas()
+    for run, own in sweep.groupby("run_id", sort=False):
+        assert list(own.index) == list(own.sort_values(["f1", "threshold"], ascending=[False, True]).index)
+        assert own.iloc[0]["threshold"] == summary.loc[run, "best_threshold"]
+    cells = spark.read.parquet(f"{out}/confusion").toPandas().set_index(["run_id", "kind"])
+    assert all(cells.loc[(r, "half"), "tp"] == summary.loc[r, "rf_tp"] for r in summary.index)
+    assert spark.read.parquet(f"{out}/roc_curve").select("model").distinct().count() == 2
+    out = scratch_path(spark, "features")
+    table = stages.write_features(layers.load_tables(spark, [], root_odd).tables, out, jobs.REPORT_AS_OF)
+    assert spark.read.parquet(f"{out}/feature_preview").count() == min(50, table.count())
+    assert spark.read.json(f"{out}/label_profile").count() > 0

@@ -1,5 +1,5 @@
-"""Exact order statistics by range narrowing equal a full sort, also when the
-limits force many narrowing passes."""
+"""Exact order statistics by range narrowing equal a full sort, also when
+few buckets force many narrowing passes."""
 
 import random
 
@@ -18,15 +18,15 @@ COLUMNS = {
 }
 
 
-@pytest.mark.parametrize("buckets,max_rows", [(4, 1), (16, 5), (1024, 100_000)])
-def test_order_statistics_match_sorting(spark, buckets, max_rows):
+@pytest.mark.parametrize("buckets", [4, 16, 1024])
+def test_order_statistics_match_sorting(spark, buckets):
     rows = [(c, v) for c, vs in COLUMNS.items() for v in vs]
     long = spark.createDataFrame(rows, "column_name string, value double")
 
     def every_fifth(n):
         return sorted({0, n - 1, *range(0, n, 5), *ranks.median_ranks(n)})
 
-    got = ranks.order_statistics(long, every_fifth, buckets=buckets, max_rows=max_rows)
+    got = ranks.order_statistics(long, every_fifth, buckets=buckets)
     assert set(got) == set(COLUMNS)
     for c, vs in COLUMNS.items():
         s = sorted(vs)
@@ -38,7 +38,7 @@ def test_order_statistics_match_sorting(spark, buckets, max_rows):
 def test_medians_match_numpy(spark):
     rows = [(c, v) for c, vs in COLUMNS.items() for v in vs if c != "extremes"]
     long = spark.createDataFrame(rows, "column_name string, value double")
-    got = ranks.order_statistics(long, ranks.median_ranks, buckets=8, max_rows=3)
+    got = ranks.order_statistics(long, ranks.median_ranks, buckets=8)
     for c, (n, vals) in got.items():
         lo, hi = ranks.median_ranks(n)
         assert (vals[lo] + vals[hi]) / 2 == pytest.approx(float(np.median(COLUMNS[c])), rel=1e-15)
