@@ -34,7 +34,7 @@ PROBES = 4
 #: Rows after which a task hands on the counts that it holds.
 HELD = 3_000_000
 #: Tokens whose probabilities are looked up at once.
-TOGETHER = 200_000
+TOGETHER = 500_000
 
 
 def mix(keys: np.ndarray) -> np.ndarray:
@@ -45,12 +45,15 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> np.uint64(31)
 
 
-def entry_bits(keys: np.ndarray, level: np.ndarray | int, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The block of each key, and the places of its probes (one row for each probe) in that block."""
-    first = mix(keys)
-    spread = mix(first + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, np.uint64))
-    places = [(spread >> np.uint64(s)) % np.uint64(BLOCK_BITS) for s in (0, 13, 26, 39)[:PROBES]]
-    return (first % np.uint64(blocks)).astype(np.int64), np.stack(places).astype(np.int64)
+def entry_bits(spread: np.ndarray, level: np.ndarray | int) -> np.ndarray:
+    """The places of the probes of mixed keys at their levels in a block, one row for each probe."""
+    spread = mix(spread + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, np.uint64))
+    return np.stack([spread >> np.uint64(15 * i) & np.uint64(BLOCK_BITS - 1) for i in range(PROBES)]).astype(np.int64)
+
+
+def block_of(spread: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of each mixed key."""
+    return (spread % np.uint64(blocks)).astype(np.int64)
 
 
 def quantised(count: int) -> int:
@@ -66,15 +69,18 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The typical count of each key's level, 0 for keys without one."""
-        levels, open_ones = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        keys, place = np.unique(keys, return_inverse=True)
+        levels, open_ones, spread = np.zeros(len(keys), np.int64), np.arange(len(keys)), mix(keys)
+        blocks, level = block_of(spread, len(self.bits)), 0
         while len(open_ones):
-            block, places = entry_bits(keys[open_ones], levels[open_ones] + 1, len(self.bits))
-            for probe in range(len(places)):
-                at = places[probe]
-                held = (self.bits[block, at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-                open_ones, block, places = open_ones[held], block[held], places[:, held]
-            levels[open_ones] += 1
-        return np.where(levels > 0, 0.75 * 2.0 ** levels - 0.5, 0.0)
+            level += 1
+            probes = entry_bits(spread[open_ones], level)
+            for i in range(PROBES):
+                at = probes[i]
+                held = (self.bits[blocks[open_ones], at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+                open_ones, probes = open_ones[held], probes[:, held]
+            levels[open_ones] = level
+        return np.where(levels > 0, 0.75 * 2.0 ** levels - 0.5, 0.0)[place]
 
 
 def build_filter(pairs: DataFrame, bits_per_entry: int, most_mb: int) -> CountFilter:
@@ -94,14 +100,13 @@ def build_filter(pairs: DataFrame, bits_per_entry: int, most_mb: int) -> CountFi
         keys, levels = table["pair"].to_numpy(), table["level"].to_numpy()
         each = np.repeat(keys, levels)
         step = np.arange(len(each)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-        places = np.unique(entry_bits(each, step, blocks)[1])
         held = np.zeros(BLOCK_BITS, np.uint8)
-        held[places] = 1
+        held[entry_bits(mix(each), step)] = 1
         return pa.table({"block": [table["block"][0].as_py()], "bits": [np.packbits(held, bitorder="little").tobytes()]})
 
     def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = entry_bits(batch["pair"].to_numpy(), 1, blocks)[0]
+            block = block_of(mix(batch["pair"].to_numpy()), blocks)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(block)], ["pair", "level", "block"])
 
     dealt = (pairs.select("pair", level.cast("long").alias("level")).where(F.col("level") >= least)
