@@ -40,8 +40,8 @@ class SeverityModel:
         return [1 / (1 + np.exp(-min(max(score - t, -500.0), 500.0))) for t in self.thresholds]
 
 
-def fit_thresholds(x: np.ndarray, grades: np.ndarray, levels: int, penalty: float = 1e-3,
-                   steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
+def fit_thresholds(x: np.ndarray, grades: np.ndarray, levels: int, penalty: float = 1e-5,
+                   steps: int = 1_500) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that maximise the penalised likelihood of ``grades``.
 
     ``x`` is rows by features. Adam on the full batch; thresholds are a first
