@@ -1,7 +1,7 @@
 """A content-addressed archive of WARC records.
 
 Payload bytes are stored once for each SHA-256 digest, as ``resource`` records
-in WARC files. The exact header of every original record is stored in a table
+in gzipped WARC files. The exact header of every original record is stored in a table
 of its own with the digest of its payload. Reading verifies each digest, and a
 join gives the original records back.
 """
@@ -9,6 +9,7 @@ join gives the original records back.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -59,7 +60,7 @@ def write_archive(records: DataFrame, folder: str, file_records: int = 1_000) ->
                     ("WARC-Block-Digest", F.concat(F.lit("sha256:"), "digest")), ("Content-Length", F.octet_length("payload"))])
     whole = F.concat(block.cast("binary"), F.col("payload")).cast("string")
     (once.select(whole.alias("value")).write.option("lineSep", BREAK).option("maxRecordsPerFile", file_records)
-     .text(f"{folder}/payloads"))
+     .option("compression", "gzip").text(f"{folder}/payloads"))
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -80,7 +81,7 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                found = [(f["WARC-Block-Digest"].removeprefix("sha256:"), block) for f, block in warc_records(content.as_py())]
+                found = [(f["WARC-Block-Digest"].removeprefix("sha256:"), block) for f, block in warc_records(gzip.decompress(content.as_py()))]
                 for digest, block in found:
                     if hashlib.sha256(block).hexdigest() != digest:
                         raise ValueError(f"the payload stored as {digest} has other bytes")
@@ -107,9 +108,10 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     in a url are percent-encoded, which keeps them inside their header field.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"),
+                        F.octet_length(payload).alias("size"), sha1_base32(payload).alias("sha1"))
     last = rows.groupBy("digest").agg(F.max("page_id").alias("last_id"))
-    size = F.octet_length("payload")
+    size = F.col("size")
     revisits = (size >= least_bytes) & (F.col("page_id") < F.col("last_id"))
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
 
@@ -118,9 +120,10 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     block = header([
         ("WARC-Type", F.when(revisits, "revisit").otherwise("response")), ("WARC-Record-ID", record_id(F.col("page_id"))),
-        ("WARC-Target-URI", url), ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1_base32(F.col("payload")))),
+        ("WARC-Target-URI", url), ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
         ("WARC-Refers-To", F.when(revisits, record_id(F.col("last_id")))), ("Content-Length", size)])
-    return rows.join(last, "digest").select(block.alias("header"), "payload")
+    # a left join, so that payloads stay where they are when only headers or only payloads are wanted
+    return rows.join(last, "digest", "left").select(block.alias("header"), "payload")
 
 
 def page_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_records_come_back_byte_by_byte(spark):
 def test_a_changed_payload_is_an_error(spark):
     folder = scratch_path(spark, "test-archive")
     bad = "WARC/1.1\r\nWARC-Block-Digest: sha256:00\r\nContent-Length: 3\r\n\r\nabc"  # deliberately wrong digest
-    spark.createDataFrame([(bad,)], "value string").write.option("lineSep", "\r\n\r\n").text(f"{folder}/payloads")
+    spark.createDataFrame([(bad,)], "value string").write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(f"{folder}/payloads")
     spark.createDataFrame([("h", "00")], "header string, digest string").write.parquet(f"{folder}/headers")
     with pytest.raises(Exception, match="other bytes"):
         read_archive(spark, folder).collect()
