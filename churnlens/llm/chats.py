@@ -51,10 +51,11 @@ def best_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
     order = Window.partitionBy("tree_id").orderBy(F.desc("score"), "message_id")
     path = (leaves.join(reach.where("up IS NULL"), key).withColumn("branch", F.row_number().over(order))
             .where(F.col("branch") <= keep).select(*key, "branch", F.lit(0).cast("long").alias("height")))
+    path = store_table(path, "branches")
     for k in reversed(range(len(steps))):
         higher = path.join(steps[k], key).select(
             "tree_id", F.col("up").alias("message_id"), "branch", (F.col("height") + (1 << k)).alias("height"))
-        path = path.unionByName(higher)
+        path = store_table(path.unionByName(higher), "branches")
     return path
 
 
