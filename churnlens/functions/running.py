@@ -16,14 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def range_bucket(c: Column | str, lo: float, hi: float, buckets: int) -> Column:
-    """Bucket index in [0, buckets) of a value in [lo, hi]; values outside are
-    clamped to the end buckets, so the index never decreases with the value."""
-    col = F.col(c) if isinstance(c, str) else c
-    raw = F.floor((col - F.lit(lo)) / F.lit(hi - lo) * F.lit(buckets))
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")
-
-
 def hash_bucket(c: Column | str, bits: int = 10) -> Column:
     """Bucket index of a signed 64-bit hash by its top ``bits`` bits, in hash order."""
     col = F.col(c) if isinstance(c, str) else c

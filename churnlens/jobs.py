@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import clean
+from churnlens.operators import clean, drift
 from churnlens.operators import features as feat
 from churnlens.operators import metrics, models, prepare, profile
 from churnlens.operators import timeline as tl
 from churnlens.plans import cleaning, stages, training
-from churnlens.session import scratch_path
+from churnlens.session import scratch_path, store_table
 from churnlens.sources import csv, layers
 from churnlens.sources.tables import load_parsed, read_raw, read_table
 
@@ -138,6 +138,15 @@ def fixed_cutoff_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.fixed_cutoff_feature_table(_tables(spark, root), "2025-01-01 00:00:00")
 
 
+def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How the model inputs shifted from mid-2024 to the start of 2025, over accounts signed up by then."""
+    t = _tables(spark, root)
+    builds = [feat.fixed_cutoff_feature_table(t, cutoff).where(
+        F.col("signup_date").isNull() | (F.col("signup_date") <= F.lit(cutoff).cast("timestamp_ntz")))
+        for cutoff in ("2024-07-01 00:00:00", "2025-01-01 00:00:00")]
+    return drift.feature_drift(*(store_table(b, "feature-build") for b in builds))
+
+
 def approx_distinct_features(spark: SparkSession, root: str) -> DataFrame:
     t, a = _anchors(spark, root)
     return feat.approx_distinct_features(t, a)
@@ -202,6 +211,10 @@ def top_risk_accounts(spark: SparkSession, root: str) -> DataFrame:
     return metrics.top_risk_accounts(_scores(spark, root), k=100)
 
 
+def calibration_curve(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.calibration_curve(_scores(spark, root))
+
+
 def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
     return metrics.approx_roc_auc(_scores(spark, root))
 
@@ -267,6 +280,11 @@ def label_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile.label_profile(feature_table(spark, root))
 
 
+def churn_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    t, dimensions = _tables(spark, root), ("industry", "country", "plan_tier", "referral_source")
+    return profile.churn_rate_by_segment(tl.churn_label(t.accounts, t.churn, *dimensions), dimensions)
+
+
 def top_missing_columns(spark: SparkSession, root: str) -> DataFrame:
     return profile.top_missing_columns(feature_table(spark, root))
 
@@ -355,9 +373,9 @@ def _trained(spark: SparkSession, root: str) -> training.Trained:
 
 def random_forest(spark: SparkSession, root: str) -> DataFrame:
     """The 400-tree forest fitted on the train side, scoring the test side."""
-    t = _trained(spark, root)
-    return t.predictions.select(tl.KEY, F.col("y_true").alias("churn_label"),
-                                F.col("p_churn_rf").alias("p_churn"))
+    data = training.prepare_training(feature_table(spark, root))
+    scored = models.fit_forest(data.train, models.ForestParams()).transform(data.test)
+    return scored.select(tl.KEY, "churn_label", models.vector_to_array("rf_probability")[1].alias("p_churn"))
 
 
 def prediction_table(spark: SparkSession, root: str) -> DataFrame:
@@ -365,8 +383,9 @@ def prediction_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    t = _trained(spark, root)
-    return models.forest_importance(spark, t.forest, t.feature_names)
+    data = training.prepare_training(feature_table(spark, root))
+    forest = models.fit_forest(data.train, models.ForestParams())
+    return models.forest_importance(spark, forest, data.prep.feature_names)
 
 
 def model_store(spark: SparkSession, root: str) -> DataFrame:

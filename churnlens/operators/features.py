@@ -276,9 +276,10 @@ def adaptive_feature_blocks(tables: Tables, as_of=None, windows=(30,)) -> DataFr
 
 
 def approx_distinct_features(tables: Tables, anchors: DataFrame, windows=WINDOWS,
-                             rsd: float = 0.01) -> DataFrame:
+                             sketch_bits: int = 14) -> DataFrame:
     """Distinct feature names per account and trailing window, estimated with
-    HyperLogLog++ sketches (relative standard deviation ``rsd``).
+    HyperLogLog sketches of ``2 ** sketch_bits`` registers (14: a relative
+    standard deviation below 1%). A sketch of few names is a short list of them.
 
     The sketches merge map-side, so a very active account is reduced in every
     task before its partial sketches meet in one place; no per-feature
@@ -290,7 +291,7 @@ def approx_distinct_features(tables: Tables, anchors: DataFrame, windows=WINDOWS
     for n in windows:
         inside = F.col("usage_date") >= window_start("ref_date", n)
         aggs.append(F.count_if(inside).alias(f"_rows_{n}"))
-        aggs.append(F.approx_count_distinct(F.when(inside, F.col("feature_name")), rsd)
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(inside, F.col("feature_name")), sketch_bits))
                     .alias(f"_distinct_{n}"))
     per_account = usage.groupBy(KEY).agg(*aggs)
     return per_account.select(KEY, *[

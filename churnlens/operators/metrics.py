@@ -3,9 +3,9 @@
 Every function takes any table of (label, score) rows and evaluates each
 group (by default one scoring run of one model) in a single pass. Scores are
 first collapsed to one row per distinct (group, score) with positive and
-negative counts, so repeated and tied scores cost nothing; running totals
-over scores use :func:`churnlens.functions.running.running_before`, which
-never sorts a whole group in one task.
+negative counts, so repeated and tied scores cost nothing. Where running
+totals are needed, these counts are stored once, cut into ranges of scores, and
+:func:`churnlens.functions.running.running_before` sorts each range on its own.
 
 A row is predicted churn when ``score >= threshold`` (equality is churn).
 Zero denominators give 0 for precision, recall and F1; AUC is null when a
@@ -19,8 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.running import range_bucket, running_before
+from churnlens.functions.running import running_before
 from churnlens.functions.values import ratio_or_zero
+from churnlens.session import store_table
 
 GROUPS = ("run_id", "model")
 LABEL = "outcome"
@@ -29,8 +30,7 @@ SCORE = "p_churn"
 # Default sweep grid: 0.10, 0.15, ..., 0.90, each the double nearest the two-decimal value.
 DEFAULT_THRESHOLDS = tuple(round(k / 100, 2) for k in range(10, 91, 5))
 
-# Buckets over the score range [0, 1] for distributed running totals.
-SCORE_BUCKETS = 1024
+RANGE = "score_range"
 
 
 def apply_threshold(scores: DataFrame, threshold: float = 0.5, score: str = SCORE,
@@ -46,9 +46,13 @@ def score_counts(scores: DataFrame, groups=GROUPS, label=LABEL, score=SCORE) ->
                  F.count_if(F.col(label) == 0).alias("neg")))
 
 
-def _with_below(counts: DataFrame, groups, lags=()) -> DataFrame:
-    return running_before(counts, groups, ["score"], range_bucket("score", 0.0, 1.0, SCORE_BUCKETS),
-                          sums=["pos", "neg"], lags=lags)
+def score_ranges(counts: DataFrame, groups=GROUPS) -> DataFrame:
+    """The rows of ``counts`` (one per group and ``score``) stored with the number of their score range.
+
+    Spark takes the borders from the scores themselves, so scores that crowd
+    together are spread over as many ranges as others."""
+    return store_table(counts.repartitionByRange(*groups, "score").withColumn(RANGE, F.spark_partition_id()),
+                       "score-ranges")
 
 
 def roc_auc(scores: DataFrame, groups=GROUPS, label=LABEL, score=SCORE) -> DataFrame:
@@ -59,8 +63,13 @@ def roc_auc(scores: DataFrame, groups=GROUPS, label=LABEL, score=SCORE) -> DataF
 def roc_auc_from_counts(counts: DataFrame, groups=GROUPS) -> DataFrame:
     """Exact AUC from a score histogram: one row per (group, score) with
     ``pos`` and ``neg`` counts, as made by :func:`score_counts`."""
+    return roc_auc_from_ranges(score_ranges(counts, groups), groups)
+
+
+def roc_auc_from_ranges(ranges: DataFrame, groups=GROUPS) -> DataFrame:
+    """Exact AUC from a histogram stored by :func:`score_ranges`."""
     groups = list(groups)
-    c = _with_below(counts, groups)
+    c = running_before(ranges, groups, ["score"], F.col(RANGE), sums=["neg"])
     dec = "decimal(38,0)"
     pairs = (F.col("pos").cast(dec) * F.col("neg_before").cast(dec) * F.lit(2).cast(dec)
              + F.col("pos").cast(dec) * F.col("neg").cast(dec))
@@ -184,9 +193,14 @@ def roc_curve(scores: DataFrame, groups=GROUPS, label=LABEL, score=SCORE,
     distinct score in descending order with fp and tp = rows scoring at least
     that much; interior points whose incoming step equals the outgoing step are
     dropped."""
+    return roc_curve_from_ranges(score_ranges(score_counts(scores, groups, label, score), groups), groups,
+                                 drop_intermediate)
+
+
+def roc_curve_from_ranges(ranges: DataFrame, groups=GROUPS, drop_intermediate: bool = True) -> DataFrame:
+    """:func:`roc_curve` from a histogram stored by :func:`score_ranges`."""
     groups = list(groups)
-    counts = score_counts(scores, groups, label, score)
-    c = _with_below(counts, groups, lags=["pos", "neg"])
+    c = running_before(ranges, groups, ["score"], F.col(RANGE), sums=["pos", "neg"], lags=["pos", "neg"])
     totals = c.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     c = c.join(totals, groups)
     # Descending order: the point at score s covers every row with score >= s.
@@ -198,11 +212,10 @@ def roc_curve(scores: DataFrame, groups=GROUPS, label=LABEL, score=SCORE,
     is_last = F.col("pos_prev").isNull()
     same_step = (F.col("pos") == F.col("pos_prev")) & (F.col("neg") == F.col("neg_prev"))
     keep = is_first | is_last | ~same_step if drop_intermediate else F.lit(True)
-    kept = c.where(keep).select(*groups, "score", "tp", "fp", "P", "N",
+    kept = c.where(keep).select(*groups, "score", RANGE, "tp", "fp", "P", "N",
                                 F.lit(1).alias("_one"))
     # Number the kept points by descending score (ascending running count, reversed).
-    numbered = running_before(kept, groups, ["score"],
-                              range_bucket("score", 0.0, 1.0, SCORE_BUCKETS), sums=["_one"])
+    numbered = running_before(kept, groups, ["score"], F.col(RANGE), sums=["_one"])
     kept_total = kept.groupBy(*groups).agg(F.count(F.lit(1)).alias("_k"))
     pts = (numbered.join(kept_total, groups)
            .select(*groups, (F.col("_k") - F.col("_one_before")).cast("int").alias("point"),
@@ -220,13 +233,25 @@ def threshold_sweep(scores: DataFrame, thresholds: Sequence[float] = DEFAULT_THR
                     groups=GROUPS, label=LABEL, score=SCORE) -> DataFrame:
     """Churn-class precision, recall, F1 and confusion counts at each threshold,
     all from one aggregation (two conditional counts per threshold)."""
+    y = F.col(label)
+    each = scores.select(*groups, F.col(score).alias("score"), (y == 1).cast("int").alias("pos"),
+                         (y == 0).cast("int").alias("neg"))
+    return sweep_from_counts(each, thresholds, groups)
+
+
+def sweep_from_counts(counts: DataFrame, thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
+                      groups=GROUPS) -> DataFrame:
+    """:func:`threshold_sweep` from rows with a ``score`` and ``pos`` and ``neg`` counts."""
     groups = list(groups)
-    y, s = F.col(label), F.col(score)
-    aggs = [F.count_if(y == 1).alias("_P"), F.count_if(y == 0).alias("_N")]
+
+    def total(name, condition=F.lit(True)):
+        return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0))
+
+    aggs = [total("pos").alias("_P"), total("neg").alias("_N")]
     for i, t in enumerate(thresholds):
-        aggs += [F.count_if((y == 1) & (s >= F.lit(float(t)))).alias(f"_tp{i}"),
-                 F.count_if((y == 0) & (s >= F.lit(float(t)))).alias(f"_fp{i}")]
-    wide = scores.groupBy(*groups).agg(*aggs)
+        above = F.col("score") >= F.lit(float(t))
+        aggs += [total("pos", above).alias(f"_tp{i}"), total("neg", above).alias(f"_fp{i}")]
+    wide = counts.groupBy(*groups).agg(*aggs)
     rows = F.array(*[F.struct(F.lit(float(t)).alias("threshold"), F.col(f"_tp{i}").alias("tp"),
                               F.col(f"_fp{i}").alias("fp")) for i, t in enumerate(thresholds)])
     long = wide.select(*groups, "_P", "_N", F.inline(rows))
@@ -271,20 +296,43 @@ def evaluation_summary(scores: DataFrame, run: str = "run_id", model: str = "mod
     """One row per run: both AUCs, the forest's cells at 0.5, and its best-F1
     threshold with precision, recall, F1 and cells."""
     groups = [run, model]
-    auc = roc_auc(scores, groups, label, score)
-    cells = confusion_counts(scores.where(F.col(model) == forest), 0.5, groups, label, score)
-    best = best_threshold(threshold_sweep(scores.where(F.col(model) == forest),
-                                          groups=groups, label=label, score=score), groups)
-    runs = scores.select(run).distinct()
-    a_lr = auc.where(F.col(model) == logreg).select(run, F.col("roc_auc").alias("auc_logreg"))
-    a_rf = auc.where(F.col(model) == forest).select(run, F.col("roc_auc").alias("auc_rf"))
-    c_rf = cells.select(run, *[F.col(k).cast("long").alias(f"rf_{k}") for k in ("tn", "fp", "fn", "tp")])
-    b_rf = best.select(run, F.col("threshold").alias("best_threshold"),
-                       F.col("precision").alias("best_precision"),
-                       F.col("recall").alias("best_recall"), F.col("f1").alias("best_f1"),
-                       *[F.col(k).alias(f"best_{k}") for k in ("tn", "fp", "fn", "tp")])
-    return (runs.join(a_lr, run, "left").join(a_rf, run, "left")
-            .join(c_rf, run, "left").join(b_rf, run, "left"))
+    ranges = score_ranges(score_counts(scores, groups, label, score), groups)
+    sweep = sweep_from_counts(ranges.where(F.col(model) == forest), groups=groups)
+    return summary_from_ranges(ranges, sweep, run, model, forest, logreg)
+
+
+def summary_from_ranges(ranges: DataFrame, sweep: DataFrame, run: str = "run_id", model: str = "model",
+                        forest: str = "random_forest", logreg: str = "logistic_regression") -> DataFrame:
+    """:func:`evaluation_summary` from a stored histogram and the forest's sweep, which holds threshold 0.5."""
+    auc = roc_auc_from_ranges(ranges, [run, model]).groupBy(run).agg(
+        F.max(F.when(F.col(model) == logreg, F.col("roc_auc"))).alias("auc_logreg"),
+        F.max(F.when(F.col(model) == forest, F.col("roc_auc"))).alias("auc_rf"))
+    cells = ("tn", "fp", "fn", "tp")
+    half = sweep.where("threshold = 0.5").select(run, *[F.col(k).alias(f"rf_{k}") for k in cells])
+    best = best_threshold(sweep, [run, model]).select(
+        run, F.col("threshold").alias("best_threshold"), F.col("precision").alias("best_precision"),
+        F.col("recall").alias("best_recall"), F.col("f1").alias("best_f1"), *[F.col(k).alias(f"best_{k}") for k in cells])
+    return auc.join(half, run, "left").join(best, run, "left")
+
+
+def calibration_curve(scores: DataFrame, groups=GROUPS, label=LABEL, score=SCORE, bins: int = 10) -> DataFrame:
+    """Observed churn rate by score decile, to see whether probabilities can be taken at face value.
+
+    A row's decile follows from how many rows of its group score strictly
+    lower, so equal scores share one and ties can leave one empty. Rows
+    without a score are left out."""
+    groups = list(groups)
+    counts = (scores.where(F.col(score).isNotNull()).groupBy(*groups, F.col(score).alias("score"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("pos")))
+    ranges = score_ranges(counts, groups)
+    placed = (running_before(ranges, groups, ["score"], F.col(RANGE), sums=["n"])
+              .join(ranges.groupBy(*groups).agg(F.sum("n").alias("total")), groups))
+    n, churned = F.sum("n"), F.sum("pos")
+    return (placed.withColumn("decile", F.expr(f"int(1 + {bins} * n_before div total)"))
+            .groupBy(*groups, "decile")
+            .agg(n.alias("row_count"), churned.alias("churned"), F.min("score").alias("min_score"),
+                 F.max("score").alias("max_score"), (F.sum(F.col("score") * F.col("n")) / n).alias("mean_score"),
+                 (churned / n).alias("churn_rate")))
 
 
 def top_risk_accounts(scores: DataFrame, k: int = 100, groups=GROUPS, key: str = "account_id",
@@ -302,27 +350,23 @@ def top_risk_accounts(scores: DataFrame, k: int = 100, groups=GROUPS, key: str =
             .select(*groups, F.col("rank").cast("int"), key, score, label))
 
 
-def approx_roc_auc(scores: DataFrame, bins: int = 1 << 16, groups=GROUPS, label=LABEL,
+def approx_roc_auc(scores: DataFrame, points: int = 1000, size: int = 8000, groups=GROUPS, label=LABEL,
                    score=SCORE) -> DataFrame:
-    """AUC from a fixed histogram of ``bins`` equal-width score bins over [0, 1].
+    """AUC from two quantile sketches per group, made in one partial aggregation.
 
-    Pairs in different bins are ordered exactly; pairs sharing a bin count
-    half, which is exact for ties and for bins holding a single distinct
-    score (as with forest scores on a 1/400 grid). The error is at most half
-    the share of (positive, negative) pairs that share a bin but differ in
-    score. The work is one partial aggregation to at most ``bins`` rows per group."""
+    ``points`` evenly spaced quantiles of the positives and of the negatives
+    stand for all rows, and their AUC is exact. With KLL sketches of ``size``
+    values each rank is off by about 0.001, however the scores crowd together."""
     groups = list(groups)
-    b = range_bucket(score, 0.0, 1.0, bins)
-    hist = (scores.groupBy(*groups, b.alias("score"))
-            .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                 F.count_if(F.col(label) == 0).alias("neg")))
-    c = running_before(hist, groups, ["score"], F.floor(F.col("score") / F.lit(max(1, bins // 1024))),
-                       sums=["pos", "neg"])
-    area = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + F.col("neg") / 2.0)
-    agg = c.groupBy(*groups).agg(F.sum("pos").cast("long").alias("positives"),
-                                 F.sum("neg").cast("long").alias("negatives"),
-                                 F.sum(area).alias("_a"))
-    return agg.select(*groups, "positives", "negatives",
-                      F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                             F.col("_a") / (F.col("positives").cast("double")
-                                            * F.col("negatives").cast("double"))).alias("roc_auc"))
+    y, value = F.col(label), F.col(score)
+    sketches = store_table(scores.groupBy(*groups).agg(
+        F.count_if(y == 1).alias("positives"), F.count_if(y == 0).alias("negatives"),
+        F.kll_sketch_agg_double(F.when(y == 1, value), F.lit(size)).alias("high"),
+        F.kll_sketch_agg_double(F.when(y == 0, value), F.lit(size)).alias("low")), "score-sketches")
+    at = F.array(*[F.lit((i + 0.5) / points) for i in range(points)])
+    both = sketches.where("positives > 0 AND negatives > 0")
+    stand_ins = both.select(*groups, F.explode(F.kll_sketch_get_quantile_double("high", at)).alias("score"),
+                            F.lit(1).alias(label)).unionByName(
+        both.select(*groups, F.explode(F.kll_sketch_get_quantile_double("low", at)).alias("score"), F.lit(0).alias(label)))
+    auc = roc_auc(stand_ins, groups, label, "score").select(*groups, "roc_auc")
+    return sketches.select(*groups, "positives", "negatives").join(auc, groups, "left")

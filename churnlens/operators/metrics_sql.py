@@ -134,3 +134,15 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY run_id, model
                                         ORDER BY p_churn DESC, account_id) AS rank FROM one)
 SELECT run_id, model, rank::INTEGER AS rank, account_id, p_churn, outcome FROM ranked WHERE rank <= 100
 """
+
+CALIBRATION_CURVE = """
+WITH ranked AS (
+  SELECT run_id, model, outcome, p_churn,
+         rank() OVER (PARTITION BY run_id, model ORDER BY p_churn) - 1 AS lower_rows,
+         count(*) OVER (PARTITION BY run_id, model) AS n
+  FROM holdout_scores WHERE p_churn IS NOT NULL)
+SELECT run_id, model, (1 + 10 * lower_rows // n)::INT AS decile, count(*) AS row_count,
+       count(*) FILTER (WHERE outcome = 1) AS churned, min(p_churn) AS min_score, max(p_churn) AS max_score,
+       avg(p_churn) AS mean_score, count(*) FILTER (WHERE outcome = 1) / count(*) AS churn_rate
+FROM ranked GROUP BY ALL
+"""

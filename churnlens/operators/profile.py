@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,15 @@ def label_profile(features: DataFrame, label: str = LABEL) -> DataFrame:
         F.sort_array(F.collect_set(F.col(label).cast("int"))).alias("label_values"))
 
 
+def churn_rate_by_segment(labelled: DataFrame, dimensions: Sequence[str], label: str = LABEL) -> DataFrame:
+    """Accounts, churned accounts and churn rate for every value of each dimension, null included."""
+    each = labelled.select(label, F.inline(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(d).alias("segment")) for d in dimensions])))
+    n, churned = F.count(F.lit(1)), F.count_if(F.col(label) == 1)
+    return each.groupBy("dimension", "segment").agg(
+        n.alias("accounts"), churned.alias("churned"), (churned / n).alias("churn_rate"))
+
+
 def _missing(df: DataFrame, c: str):
     dtype = df.schema[c].dataType
     test = F.col(c).isNull()

@@ -82,14 +82,16 @@ def churn_summary(churn: DataFrame) -> DataFrame:
             .groupBy(KEY).agg(F.max("churn_date").alias("churn_max")))
 
 
-def churn_label(accounts: DataFrame, churn: DataFrame) -> DataFrame:
-    """churn_flag as 0/1, and churn_label = 1 when any churn event exists, else the flag."""
+def churn_label(accounts: DataFrame, churn: DataFrame, *carried: str) -> DataFrame:
+    """churn_flag as 0/1, and churn_label = 1 when any churn event exists, else the flag.
+
+    Columns of ``accounts`` named by ``carried`` are kept."""
     marker = distinct_accounts(churn).withColumn("_event", F.lit(1))
     return (accounts.select(KEY, "churn_flag" if "churn_flag" in accounts.columns
-                            else F.lit(None).cast("boolean").alias("churn_flag"))
+                            else F.lit(None).cast("boolean").alias("churn_flag"), *carried)
             .join(marker, KEY, "left")
             .select(KEY, flag_int("churn_flag").alias("churn_flag"),
-                    F.coalesce(F.col("_event"), flag_int("churn_flag")).alias("churn_label")))
+                    F.coalesce(F.col("_event"), flag_int("churn_flag")).alias("churn_label"), *carried))
 
 
 def activity_maxima(accounts: DataFrame, subscriptions: DataFrame, usage: DataFrame,

@@ -118,3 +118,18 @@ SELECT account_id, subscription_id, plan_tier AS latest_plan_tier,
        billing_frequency AS latest_billing_frequency
 FROM cand WHERE rn = 1
 """
+
+CHURN_RATE_BY_SEGMENT = """
+WITH labelled AS (
+  SELECT a.*, CASE WHEN account_id IN (SELECT account_id FROM churn_events WHERE account_id IS NOT NULL) THEN 1
+                   ELSE churn_flag::INT END AS label
+  FROM accounts a),
+each AS (
+  SELECT 'industry' AS dimension, industry AS segment, label FROM labelled
+  UNION ALL SELECT 'country', country, label FROM labelled
+  UNION ALL SELECT 'plan_tier', plan_tier, label FROM labelled
+  UNION ALL SELECT 'referral_source', referral_source, label FROM labelled)
+SELECT dimension, segment, count(*) AS accounts, count(*) FILTER (WHERE label = 1) AS churned,
+       count(*) FILTER (WHERE label = 1) / count(*) AS churn_rate
+FROM each GROUP BY ALL
+"""

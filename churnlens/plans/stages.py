@@ -68,15 +68,15 @@ def write_evaluation(scores: DataFrame, out: str, forest: str = "random_forest")
     """Write the evaluation of both models under ``out``, replacing earlier ones:
     the forest's threshold sweep (best F1 first), ROC points, the forest's
     confusion cells at 0.5 and at its best threshold, and the summary, which is returned."""
-    own = scores.where(F.col("model") == forest)
-    sweep = store_table(metrics.threshold_sweep(own), "threshold-sweep")
+    ranges = metrics.score_ranges(metrics.score_counts(scores))
+    sweep = store_table(metrics.sweep_from_counts(ranges.where(F.col("model") == forest)), "threshold-sweep")
     cells = ["run_id", "threshold", "tn", "fp", "fn", "tp"]
-    at_half = metrics.confusion_counts(own, 0.5).withColumn("threshold", F.lit(0.5)).select(*cells)
-    best = metrics.best_threshold(sweep).select(*cells)
+    half = sweep.where("threshold = 0.5").select(*cells, F.lit("half").alias("kind"))
+    best = metrics.best_threshold(sweep).select(*cells, F.lit("best").alias("kind"))
     outputs = {"threshold_sweep": sweep.orderBy("run_id", F.desc("f1"), "threshold").coalesce(1),
-               "roc_curve": metrics.roc_curve(scores),
-               "confusion": at_half.withColumn("kind", F.lit("half")).unionByName(best.withColumn("kind", F.lit("best"))),
-               "summary": metrics.evaluation_summary(scores)}
+               "roc_curve": metrics.roc_curve_from_ranges(ranges),
+               "confusion": half.unionByName(best),
+               "summary": metrics.summary_from_ranges(ranges, sweep, forest=forest)}
     for name, table in outputs.items():
         table.write.mode("overwrite").parquet(f"{out}/{name}")
     return scores.sparkSession.read.parquet(f"{out}/summary")

@@ -46,8 +46,18 @@ def materialize(df: DataFrame, name: str = "model-frame") -> DataFrame:
     return store_table(df, name)
 
 
-def fit_models(features: DataFrame, forest: models.ForestParams = models.ForestParams(),
-               seed: int = 42, test_share: float = 0.25) -> Trained:
+@dataclass
+class TrainingData:
+    """Both sides of the split as feature vectors, prepared by what the train side shows."""
+
+    prep: prepare.FittedPrep
+    prep_model: PipelineModel
+    split: DataFrame
+    train: DataFrame
+    test: DataFrame
+
+
+def prepare_training(features: DataFrame, seed: int = 42, test_share: float = 0.25) -> TrainingData:
     frame, roles = model_frame(features)
     split = materialize(prepare.stratified_split(frame, LABEL, KEY, test_share, seed))
     train = split.where(F.col("split") == "train")
@@ -56,10 +66,16 @@ def fit_models(features: DataFrame, forest: models.ForestParams = models.ForestP
     weighted = prepare.balanced_weights(train)
     train_x = materialize(prep_model.transform(weighted).select(KEY, LABEL, models.WEIGHT,
                                                                  prepare.FEATURES))
-    logistic = models.fit_logistic(train_x)
-    forest_model = models.fit_forest(train_x, forest)
-    test_x = prep_model.transform(split.where(F.col("split") == "test"))
-    scored = forest_model.transform(logistic.transform(test_x))
+    return TrainingData(prep, prep_model, split, train_x,
+                        prep_model.transform(split.where(F.col("split") == "test")))
+
+
+def fit_models(features: DataFrame, forest: models.ForestParams = models.ForestParams(),
+               seed: int = 42, test_share: float = 0.25) -> Trained:
+    data = prepare_training(features, seed, test_share)
+    logistic = models.fit_logistic(data.train)
+    forest_model = models.fit_forest(data.train, forest)
+    scored = forest_model.transform(logistic.transform(data.test))
     predictions = (scored
                    .select(KEY, F.col(LABEL).alias("y_true"),
                            models.vector_to_array("lr_probability")[1].alias("p_churn_logreg"),
@@ -70,7 +86,7 @@ def fit_models(features: DataFrame, forest: models.ForestParams = models.ForestP
                            "y_pred_rf_0_5"))
     # scored once: every metric report scans the predictions several times, and
     # each scan would otherwise ship and run both models again
-    return Trained(prep, prep_model, logistic, forest_model, split,
+    return Trained(data.prep, data.prep_model, logistic, forest_model, data.split,
                    materialize(predictions, "test-predictions"))
 
 

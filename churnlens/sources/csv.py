@@ -5,7 +5,8 @@ Writing keeps surrounding white space, quotes fields that need it and doubles
 inner quotes; reading is multi-line aware (quoted line breaks), reads every
 field as text, turns missing-value tokens into null, and only then casts each
 column by *name* to the requested type. A supplied schema would bind by
-position, so it is never used for typing.
+position, so it is never used for typing. Files of one folder must order their
+columns alike; a file whose header differs raises an error.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ _WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""
 
 _READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                 "inferSchema": "false", "mode": "FAILFAST", "encoding": "UTF-8"}
+                 "inferSchema": "false", "enforceSchema": "false", "mode": "FAILFAST", "encoding": "UTF-8"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

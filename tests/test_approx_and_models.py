@@ -24,6 +24,14 @@ def test_approx_auc_close_to_exact(spark, root_odd):
             assert abs(v - approx[k]) < 1e-3
 
 
+def test_approx_auc_of_crowded_scores(spark):
+    rows = spark.range(40_000).select(
+        F.lit(1).alias("run_id"), F.lit("m").alias("model"), (F.rand(3) < 0.1).cast("int").alias("outcome"), "id")
+    crowded = rows.withColumn("p_churn", 0.5 + (F.rand(5) + F.col("outcome") * 0.4) * 1e-9)
+    exact, approx = (f(crowded).first()["roc_auc"] for f in (metrics.roc_auc, metrics.approx_roc_auc))
+    assert 0.7 < exact < 0.95 and abs(exact - approx) < 5e-3
+
+
 def test_approx_distinct_within_five_percent(spark, root_small):
     exact = jobs.usage_window_features(spark, root_small).toPandas().set_index("account_id")
     approx = jobs.approx_distinct_features(spark, root_small).toPandas().set_index("account_id")

@@ -37,6 +37,8 @@ CASES = [
     (jobs.best_threshold, metrics_sql.BEST_THRESHOLD),
     (jobs.evaluation_summary, metrics_sql.EVALUATION_SUMMARY),
     (jobs.model_comparison_metrics, metrics_sql.MODEL_COMPARISON_METRICS),
+    (jobs.calibration_curve, metrics_sql.CALIBRATION_CURVE),
+    (jobs.churn_rate_by_segment, timeline_sql.CHURN_RATE_BY_SEGMENT),
     (jobs.top_risk_accounts, metrics_sql.TOP_RISK_ACCOUNTS),
     (jobs.clean_timestamps, clean_sql.CLEAN_TIMESTAMPS),
     (jobs.normalize_flags, clean_sql.NORMALIZE_FLAGS),
