@@ -2,8 +2,9 @@
 
 Messages point to the message they answer. Self-joins that double their reach
 give every message its root, the score of its whole branch and its ancestors,
-so a tree of any depth takes a logarithmic number of joins. The best branches
-of each tree are then written as one conversation each.
+so a tree of any depth takes a logarithmic number of joins, and messages that
+have reached their root drop out of the later ones. The best branches of each
+tree are then written as one conversation each.
 """
 
 from __future__ import annotations
@@ -42,14 +43,17 @@ def best_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
                         .select(*key, "up", "score"), "replies")
     answered = nodes.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = nodes.select(*key).join(answered, key, "left_anti")
+    rooted, climbing = reach.where("up IS NULL"), reach.where("up IS NOT NULL")
     steps, most = [], nodes.count()
-    while not (open_ones := reach.where("up IS NOT NULL")).isEmpty() and 1 << len(steps) <= most:
-        steps.append(open_ones.select(*key, "up"))
-        further = reach.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"))
-        reach = store_table(reach.join(further, ["tree_id", "up"], "left").select(
-            *key, F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")), "replies")
+    while not climbing.isEmpty() and 1 << len(steps) <= most:
+        steps.append(climbing.select(*key, "up"))
+        further = rooted.unionByName(climbing).select(
+            "tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"))
+        reach = store_table(climbing.join(further, ["tree_id", "up"]).select(
+            *key, F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score")), "replies")
+        rooted, climbing = rooted.unionByName(reach.where("up IS NULL")), reach.where("up IS NOT NULL")
     order = Window.partitionBy("tree_id").orderBy(F.desc("score"), "message_id")
-    path = (leaves.join(reach.where("up IS NULL"), key).withColumn("branch", F.row_number().over(order))
+    path = (leaves.join(rooted, key).withColumn("branch", F.row_number().over(order))
             .where(F.col("branch") <= keep).select(*key, "branch", F.lit(0).cast("long").alias("height")))
     path = store_table(path, "branches")
     for k in reversed(range(len(steps))):
