@@ -40,14 +40,15 @@ class SeverityModel:
         return [1 / (1 + np.exp(-min(max(score - t, -500.0), 500.0))) for t in self.thresholds]
 
 
-def fit_thresholds(x: np.ndarray, grades: np.ndarray, levels: int, penalty: float = 1e-5,
+def fit_thresholds(x: np.ndarray, grades: np.ndarray, copies: np.ndarray, levels: int, penalty: float = 1e-5,
                    steps: int = 1_500) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that maximise the penalised likelihood of ``grades``.
 
-    ``x`` is rows by features. Adam on the full batch; thresholds are a first
+    ``x`` is rows by features, each row counting ``copies`` times. Adam on the full batch; thresholds are a first
     value plus positive steps, which keeps their order.
     """
     n, m = x.shape
+    share = copies / copies.sum()
     theta = np.zeros(m + levels - 1)
     theta[m] = 1.0
     first, second = np.zeros_like(theta), np.zeros_like(theta)
@@ -60,13 +61,13 @@ def fit_thresholds(x: np.ndarray, grades: np.ndarray, levels: int, penalty: floa
         chance = np.maximum(full[rows, grades] - full[rows, grades + 1], 1e-12)
         slope = np.zeros((n, levels + 1))
         slope[:, 1:levels] = above * (1 - above)
-        here, there = slope[rows, grades] / chance, slope[rows, grades + 1] / chance
+        here, there = share * slope[rows, grades] / chance, share * slope[rows, grades + 1] / chance
         by_cut = np.zeros((n, levels + 1))
         by_cut[rows, grades] -= here
         by_cut[rows, grades + 1] += there
-        by_cut = by_cut[:, 1:levels].sum(axis=0) / n
+        by_cut = by_cut[:, 1:levels].sum(axis=0)
         gradient = np.empty_like(theta)
-        gradient[:m] = x.T @ (here - there) / n - penalty * w
+        gradient[:m] = x.T @ (here - there) - penalty * w
         gradient[m] = by_cut.sum()
         for k in range(1, levels - 1):
             gradient[m + k] = by_cut[k:].sum() * np.exp(raw[k])
@@ -138,8 +139,7 @@ def fit_severity(documents: DataFrame, labels: DataFrame, max_rows: int = 16_000
     held = x.sum(axis=1)
     typical = np.median(np.repeat(held[toxic == 1], copies[toxic == 1]))
     grades = toxic * (1 + ((held >= typical) & (held > held[toxic == 1].min())))
-    times = np.repeat(np.arange(len(rows)), copies)
-    weights, cuts = fit_thresholds(x[times], grades[times], levels=3)
+    weights, cuts = fit_thresholds(x, grades, copies, levels=3)
     return SeverityModel({n.encode("latin-1"): float(w) for n, w in zip(names, weights)},
                          tuple(float(c) for c in cuts))
 

@@ -45,5 +45,5 @@ def test_ordered_thresholds_recover_made_grades():
     x = rng.normal(size=(4_000, 3))
     noise = rng.logistic(size=4_000)
     grades = np.digitize(x @ [1.5, -1.0, 0.0] + noise, [-1.0, 0.5, 2.0])
-    weights, cuts = fit_thresholds(x, grades, levels=4, penalty=0)
+    weights, cuts = fit_thresholds(x, grades, np.ones(len(x)), levels=4, penalty=0)
     assert np.allclose(weights, [1.5, -1.0, 0.0], atol=0.15) and np.allclose(cuts, [-1.0, 0.5, 2.0], atol=0.2)
