@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import clean, drift
 from churnlens.operators import features as feat
-from churnlens.operators import metrics, models, prepare, profile
+from churnlens.operators import metrics, models, prepare, profile, retention
 from churnlens.operators import timeline as tl
-from churnlens.plans import cleaning, stages, training
+from churnlens.plans import backtest, cleaning, stages, training
 from churnlens.session import scratch_path, store_table
 from churnlens.sources import csv, layers
 from churnlens.sources.tables import load_parsed, read_raw, read_table
@@ -152,6 +152,26 @@ def approx_distinct_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.approx_distinct_features(t, a)
 
 
+# ----------------------------------------------------------------- retention and revenue
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return retention.cohort_retention(t.accounts, t.churn, REPORT_AS_OF)
+
+
+def revenue_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    return retention.revenue_at_risk(_scores(spark, root), _tables(spark, root).subscriptions)
+
+
+def forward_churn_panel(spark: SparkSession, root: str) -> DataFrame:
+    return retention.forward_churn_panel(_tables(spark, root))
+
+
+def churn_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Both models trained on past quarters and judged on the next, predictions written under the checkpoint folder."""
+    return backtest.churn_backtest(forward_churn_panel(spark, root), scratch_path(spark, "backtest"))
+
+
 # ----------------------------------------------------------------- evaluation
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:

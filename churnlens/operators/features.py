@@ -17,6 +17,8 @@ the time column when the id column is missing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +83,7 @@ def _subscription_aggregates(subs: DataFrame) -> list[Column]:
 
 
 def subscription_features(subscriptions: DataFrame, anchors: DataFrame,
-                          with_latest: bool = False) -> DataFrame:
+                          with_latest: bool = False, by: Sequence[str] = (KEY,)) -> DataFrame:
     """Measures over the subscriptions each account started by its anchor.
 
     With ``with_latest`` the latest subscription's plan and billing frequency
@@ -90,7 +92,7 @@ def subscription_features(subscriptions: DataFrame, anchors: DataFrame,
     aggs = _subscription_aggregates(subs)
     if with_latest:
         aggs.append(_latest_subscription_struct(subs).alias("_latest"))
-    out = subs.groupBy(KEY).agg(*aggs)
+    out = subs.groupBy(*by).agg(*aggs)
     if with_latest:
         out = (out.withColumn("latest_plan_tier", F.col("_latest.plan_tier"))
                .withColumn("latest_billing_frequency", F.col("_latest.billing_frequency"))
@@ -112,7 +114,8 @@ def _windowed_usage(tables: Tables, anchors: DataFrame, widest: int) -> DataFram
             .where(F.col("usage_date").between(window_start("ref_date", widest), F.col("ref_date"))))
 
 
-def usage_window_features(tables: Tables, anchors: DataFrame, windows=WINDOWS) -> DataFrame:
+def usage_window_features(tables: Tables, anchors: DataFrame, windows=WINDOWS,
+                          by: Sequence[str] = (KEY,)) -> DataFrame:
     """Six usage measures per account for each trailing window (closed at both ends).
 
     Two-level aggregation: first by (account, feature_name), which spreads a
@@ -123,7 +126,7 @@ def usage_window_features(tables: Tables, anchors: DataFrame, windows=WINDOWS) -
     windows = sorted(windows)
     usage = _windowed_usage(tables, anchors, windows[-1])
     has_feature = _has(usage, "feature_name")
-    grain = [KEY, "feature_name"] if has_feature else [KEY]
+    grain = [*by, "feature_name"] if has_feature else by
     sums = [(m, c) for m, c in (("usage_count_sum", "usage_count"),
                                 ("usage_duration_sum", "usage_duration_secs"),
                                 ("errors_sum", "error_count")) if _has(usage, c)]
@@ -153,9 +156,9 @@ def usage_window_features(tables: Tables, anchors: DataFrame, windows=WINDOWS) -
                           .alias(f"_distinct_{n}"))
         if has_beta:
             second.append(F.sum(f"_beta_{n}").alias(f"_beta_{n}"))
-    per_account = per_feature.groupBy(KEY).agg(*second)
+    per_account = per_feature.groupBy(*by).agg(*second)
 
-    cols = [F.col(KEY)]
+    cols = [F.col(c) for c in by]
     for n in windows:
         rows = F.col(f"_rows_{n}")
         some = rows > 0
@@ -176,7 +179,7 @@ def usage_window_features(tables: Tables, anchors: DataFrame, windows=WINDOWS) -
 
 # --------------------------------------------------------------------------- support
 
-def support_features(tickets: DataFrame, anchors: DataFrame) -> DataFrame:
+def support_features(tickets: DataFrame, anchors: DataFrame, by: Sequence[str] = (KEY,)) -> DataFrame:
     """Measures over the tickets each account submitted by its anchor (repeats
     count each time; ``closed_at`` plays no part)."""
     dated = tickets.where(F.col(KEY).isNotNull() & F.col("submitted_at").isNotNull())
@@ -198,24 +201,25 @@ def support_features(tickets: DataFrame, anchors: DataFrame) -> DataFrame:
                  F.avg(score.isNull().cast("int")).alias("satisfaction_missing")]
     if _has(t, "escalation_flag"):
         aggs.append(F.avg(flag_int("escalation_flag")).alias("escalation_rate"))
-    return t.groupBy(KEY).agg(*aggs)
+    return t.groupBy(*by).agg(*aggs)
 
 
 # --------------------------------------------------------------------------- assembly
 
-def assemble_blocks(base: DataFrame, *blocks: DataFrame) -> DataFrame:
+def assemble_blocks(base: DataFrame, *blocks: DataFrame, by: Sequence[str] = (KEY,)) -> DataFrame:
     """Left-join account-grain blocks onto ``base``; every base row stays exactly
-    once because each block has at most one row per account."""
+    once because each block has at most one row per value of ``by``."""
     out = base
     for block in blocks:
-        out = out.join(block, KEY, "left")
+        out = out.join(block, list(by), "left")
     return out
 
 
-def feature_blocks(tables: Tables, anchors: DataFrame, windows=WINDOWS):
-    return (subscription_features(tables.subscriptions, anchors, with_latest=True),
-            usage_window_features(tables, anchors, windows),
-            support_features(tables.tickets, anchors))
+def feature_blocks(tables: Tables, anchors: DataFrame, windows=WINDOWS, by: Sequence[str] = (KEY,)):
+    """The three fact blocks. Accounts with several anchors need ``by`` = account and ``ref_date``."""
+    return (subscription_features(tables.subscriptions, anchors, with_latest=True, by=by),
+            usage_window_features(tables, anchors, windows, by),
+            support_features(tables.tickets, anchors, by))
 
 
 def _order(df: DataFrame) -> DataFrame:

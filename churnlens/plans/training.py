@@ -8,6 +8,7 @@ iteration read stored rows instead of recomputing the feature plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -33,11 +34,11 @@ class Trained:
         return self.prep.feature_names
 
 
-def model_frame(features: DataFrame) -> tuple[DataFrame, prepare.InputRoles]:
-    """Key, integer label and the model inputs (booleans as numbers)."""
+def model_frame(features: DataFrame, keys: Sequence[str] = (KEY,)) -> tuple[DataFrame, prepare.InputRoles]:
+    """Keys, integer label and the model inputs (booleans as numbers)."""
     profile.require_label(features)
     roles = prepare.model_inputs(features)
-    cols = [KEY, F.col(LABEL).cast("int").alias(LABEL), *roles.numeric, *roles.categorical]
+    cols = [*keys, F.col(LABEL).cast("int").alias(LABEL), *roles.numeric, *roles.categorical]
     return prepare.booleans_as_double(features.select(*cols)), roles
 
 
@@ -59,12 +60,16 @@ class TrainingData:
 
 def prepare_training(features: DataFrame, seed: int = 42, test_share: float = 0.25) -> TrainingData:
     frame, roles = model_frame(features)
-    split = materialize(prepare.stratified_split(frame, LABEL, KEY, test_share, seed))
+    return prepare_sides(materialize(prepare.stratified_split(frame, LABEL, KEY, test_share, seed)), roles)
+
+
+def prepare_sides(split: DataFrame, roles: prepare.InputRoles, keys: Sequence[str] = (KEY,)) -> TrainingData:
+    """Vectors of the stored rows of ``split``, whose column ``split`` says 'train' or 'test'."""
     train = split.where(F.col("split") == "train")
     prep = prepare.fit_prep(train, roles)
     prep_model = prepare.prep_model(prep)
     weighted = prepare.balanced_weights(train)
-    train_x = materialize(prep_model.transform(weighted).select(KEY, LABEL, models.WEIGHT,
+    train_x = materialize(prep_model.transform(weighted).select(*keys, LABEL, models.WEIGHT,
                                                                  prepare.FEATURES))
     return TrainingData(prep, prep_model, split, train_x,
                         prep_model.transform(split.where(F.col("split") == "test")))

@@ -4,7 +4,7 @@
 import pytest
 
 from churnlens import jobs
-from churnlens.operators import clean_sql, features_sql, metrics_sql, prepare_sql, timeline_sql
+from churnlens.operators import clean_sql, features_sql, metrics_sql, prepare_sql, retention_sql, timeline_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -27,6 +27,9 @@ CASES = [
     (jobs.feature_preview, features_sql.FEATURE_PREVIEW),
     (jobs.churn_usage_slice, features_sql.CHURN_USAGE_SLICE),
     (jobs.fixed_cutoff_features, features_sql.FIXED_CUTOFF_FEATURES),
+    (jobs.cohort_retention, retention_sql.COHORT_RETENTION),
+    (jobs.revenue_at_risk, retention_sql.REVENUE_AT_RISK),
+    (jobs.forward_churn_panel, retention_sql.FORWARD_CHURN_PANEL),
     (jobs.apply_threshold, metrics_sql.APPLY_THRESHOLD),
     (jobs.roc_auc, metrics_sql.ROC_AUC),
     (jobs.accuracy, metrics_sql.ACCURACY),
