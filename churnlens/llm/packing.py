@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from churnlens.session import store_table
 
@@ -33,6 +33,8 @@ WORD_END = "</w>"
 SIGNS = ".,;:!?%*&#$|\")"
 #: Partitions whose last windows meet in one merging task: at most this many windows.
 MERGED_PARTITIONS = 1024
+#: Complete windows after which a task hands them on.
+HELD = 1024
 
 
 class WordEncoder:
@@ -192,14 +194,14 @@ def powers_of_two(pieces: list[tuple]) -> Iterator[list[tuple]]:
         yield window
 
 
-def piece_rows(windows: list[list[tuple]], first_id: int, keep_ids: bool, schema: pa.Schema) -> pa.RecordBatch:
-    """One row for each piece; windows are numbered from ``first_id``."""
+def piece_rows(windows: list[list[tuple]], first_id: int, complete: bool, schema: pa.Schema) -> pa.RecordBatch:
+    """One row for each piece; windows are numbered from ``first_id``, and ``complete`` tells whether they are final."""
     rows = []
     for number, window in enumerate(windows, first_id):
         offset = 0
         for doc, start, ids, total in window:
             n = len(ids) // WIDE
-            rows.append((doc, start, n, zlib.crc32(ids), total, number, offset, ids if keep_ids else None))
+            rows.append((doc, start, n, total, number, offset, ids, complete))
             offset += n
     return pa.RecordBatch.from_arrays(
         [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(schema), schema.types)], schema=schema)
@@ -211,13 +213,14 @@ def pack(documents: DataFrame, tokenizer_json: str, window: int = 2048, open_win
 
     ``window`` is a power of two. One row for each piece of a document:
     ``doc_id``, ``start`` (the document's tokens before it), ``length``,
-    ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset`` in that
-    sequence. Null and empty texts are the end token alone; documents with
+    ``doc_tokens``, ``sequence_id``, ``offset`` in that sequence and ``ids``,
+    its token ids as little-endian unsigned 32-bit numbers. The pieces of a
+    sequence, joined by ``offset``, are its tokens. Null and empty texts are the end token alone; documents with
     null or repeated ids are packed like any others.
     """
-    names = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    names = ("start", "length", "doc_tokens", "sequence_id", "offset")
     fields = StructType([documents.schema["doc_id"], *(StructField(n, LongType()) for n in names),
-                         StructField("ids", BinaryType())])
+                         StructField("ids", BinaryType()), StructField("complete", BooleanType())])
     schema = to_arrow_schema(fields)
     tokenizer = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -228,12 +231,13 @@ def pack(documents: DataFrame, tokenizer_json: str, window: int = 2048, open_win
             for doc, text in zip(batch[0], batch[1]):
                 ids = encoder.encode(text.as_py() or "") + end
                 space.place((doc.as_py(), 0, ids, len(ids) // WIDE))
-            yield piece_rows(space.done, number, False, schema)
-            number += len(space.done)
-            space.done = []
+                if len(space.done) >= HELD:
+                    yield piece_rows(space.done, number, True, schema)
+                    number += len(space.done)
+                    space.done = []
         last = space.merge()
-        yield piece_rows(space.done, number, False, schema)
-        yield piece_rows([last], number + len(space.done), True, schema)
+        yield piece_rows(space.done, number, True, schema)
+        yield piece_rows([last], number + len(space.done), False, schema)
 
     def merge(table: pa.Table) -> pa.Table:
         table = table.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
@@ -242,9 +246,9 @@ def pack(documents: DataFrame, tokenizer_json: str, window: int = 2048, open_win
             space.place(row)
         first = -((table["sequence_id"][0].as_py() >> 32) // MERGED_PARTITIONS + 1 << 32)
         return pa.Table.from_batches(
-            [piece_rows([*space.done, *powers_of_two(space.merge())], first, False, schema)])
+            [piece_rows([*space.done, *powers_of_two(space.merge())], first, True, schema)])
 
     filled = store_table(documents.select("doc_id", "text").mapInArrow(fill, fields), "packed-pieces")
     group = F.shiftright("sequence_id", 32) / MERGED_PARTITIONS
-    merged = filled.where("ids IS NOT NULL").groupBy(F.floor(group)).applyInArrow(merge, fields)
-    return filled.where("ids IS NULL").unionByName(merged).drop("ids")
+    merged = filled.where("NOT complete").groupBy(F.floor(group)).applyInArrow(merge, fields)
+    return filled.where("complete").unionByName(merged).drop("complete")

@@ -41,8 +41,9 @@ def license_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents packed into training sequences of 2,048 tokens."""
-    return pack(read_table(spark, tables, "documents").select("doc_id", "text"), tokenizer_file())
+    """All documents packed into training sequences of 2,048 tokens, with a checksum of each piece's token ids."""
+    packed = pack(read_table(spark, tables, "documents").select("doc_id", "text"), tokenizer_file())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

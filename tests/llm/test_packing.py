@@ -1,6 +1,5 @@
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -27,7 +26,7 @@ def test_every_token_lies_in_one_piece(spark, vocabulary, window, open_windows):
         start = 0
         for p in own.sort_values("start").itertuples():
             assert p.start == start and p.doc_tokens == len(ids)
-            assert p.ids_crc32 == zlib.crc32(ids[start:start + p.length].tobytes())
+            assert bytes(p.ids) == ids[start:start + p.length].tobytes()
             start += p.length
         assert start == len(ids)
     assert pieces["doc_id"].nunique() == len(texts)
