@@ -36,6 +36,14 @@ def test_known_word_order_raises_the_score(spark):
     assert rows[100]["score"] > rows[101]["score"] + 20 and rows[100]["score"] > rows[100]["base_score"]
 
 
+def test_pairs_of_rare_words_count_like_those_of_frequent_ones(spark):
+    texts = [prose(i % 20, 120) for i in range(60)]
+    table = documents(spark, texts)
+    few, many = ([r["score"] for r in score_texts(table, table, frequent_words=n, shard_mb=mb).orderBy("doc_id").collect()]
+                 for n, mb in ((5, 0.01), (100_000, 96)))
+    assert np.allclose(few, many, rtol=0.05)
+
+
 def test_without_training_or_documents(spark):
     table = documents(spark, ["one two", None])
     assert [r["n_known"] for r in score_texts(table, table.limit(0)).collect()] == [0, 0]
@@ -52,6 +60,6 @@ def test_filter_gives_quantised_counts(spark):
     assert (held >= expected).all() and (held == expected).mean() > 0.97
     unseen = build_filter(pairs, 12, 64).counts(rng.integers(2 ** 62, 2 ** 63, 30_000))
     assert (unseen > 0).mean() < 0.03
-    small = build_filter(pairs, 12, 0.02).counts(keys[n > 64])
-    assert (small > 0).all()
+    sharded = build_filter(pairs, 12, 0.02)
+    assert len(sharded.shards) > 1 and (sharded.counts(keys) == held).all()
     assert build_filter(pairs.where(F.lit(False)), 12, 64).counts(keys).sum() == 0
