@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -43,13 +44,28 @@ ASIDE_NAMES = {
     "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "disqus", "footer", "gdpr", "login", "masthead",
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Of these, words that mark comments; articles among them are comments, too.
+COMMENT_NAMES = {"comment", "comments", "disqus", "replies"}
+#: Words that may stand beside those in one name, such as site-footer or widget-area.
+BESIDE_NAMES = {"site", "main", "list", "item", "items", "links", "buttons", "form", "area", "bar", "box", "posts", "section"}
+#: The place of text in an element that only its name marks as aside; an article in there is an article again.
+NAMED_ASIDE = 3
 #: An element of these kinds ends an open one of the same kind before it.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+@lru_cache(10_000)
+def place_of_name(name: str) -> int | None:
+    """The place that a whole class name, id or role marks, if any: has-sidebar marks none, site-footer does."""
+    parts = set(re.findall(r"(?<![a-z0-9])[a-z]+", name))
+    if parts.isdisjoint(ASIDE_NAMES) or not parts <= ASIDE_NAMES | BESIDE_NAMES:
+        return None
+    return NAMED_ASIDE if parts.isdisjoint(COMMENT_NAMES) else 0
+
+
 def place_of(tag: str, rest: str, outer: int) -> int:
-    """Where text in this element stands: 2 article, 1 elsewhere, 0 aside, -1 unseen."""
+    """Where text in this element stands: 2 article, 1 elsewhere, 0 aside, -1 unseen, or NAMED_ASIDE."""
     if outer < 1 or tag in UNSEEN:
         return -1 if tag in UNSEEN or outer < 0 else 0
     if tag in ARTICLE:
@@ -57,9 +73,10 @@ def place_of(tag: str, rest: str, outer: int) -> int:
     if tag in ASIDE:
         return outer if tag == "header" and outer == 2 else 0
     if rest and tag != "body":
-        names = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(rest)).lower()
-        if names and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)):
-            return 0
+        names = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(rest)).lower().split()
+        marked = [p for p in map(place_of_name, names) if p is not None]
+        if marked:
+            return min(marked)
     return outer
 
 
@@ -75,7 +92,7 @@ def page_blocks(page: str) -> Iterator[tuple[str, int, int, float]]:
         n, in_links = text.count(" ") + 1, linked
         held.clear()
         linked = 0
-        return [(text, place, n, min(1.0, in_links / n))] if text and place >= 0 else []
+        return [(text, 0 if place == NAMED_ASIDE else place, n, min(1.0, in_links / n))] if text and place >= 0 else []
 
     while match := PART.match(page, at):
         at = match.end()

@@ -16,6 +16,10 @@ PAGES = [
      f"<section class='comments'><article>{LONG}</article></section><form>{LONG}<input></form>", f"Heading\n{LONG}\n{LONG}"),
     (f"<main><p title='a > b'>&lt;b&gt; 1 &lt; 2</p><ul><li>one<li>two</ul><a href=x>{LONG}</a></main><div class=sidebar>{LONG}</div>",
      f"<b> 1 < 2\none\ntwo\n{LONG}"),
+    *((f"<body><div class='{name}'><article><p>{LONG}</p><p>{LONG}</p></article></div></body>", f"{LONG}\n{LONG}")
+      for name in ("content has-sidebar", "no-sidebar", "elementor-widget", "widget")),
+    (f"<body><div class='has-sidebar'><h2>Heading</h2><p>{LONG}</p><p>{LONG}</p></div><div class='site-footer'><p>{LONG}</p></div>"
+     f"<div class='comment-list'><article><p>{LONG}</p></article></div></body>", f"Heading\n{LONG}\n{LONG}"),
     ("<article>" + f"<p>{LONG}</p>" * 3_000 + "</article>", "\n".join([LONG] * 3_000)),
 ]
 
