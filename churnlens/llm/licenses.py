@@ -9,12 +9,12 @@ the wording, into the spans that a wording covers.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField, StructType)
 
-from churnlens.llm.license_texts import NOTICES, PHRASES
+from churnlens.llm.license_texts import MARKS, NOTICES, PHRASES
 from churnlens.llm.text import per_text, words
 
 
@@ -134,6 +134,17 @@ def chain(runs: list[tuple[int, int, int]], most_gap: int) -> list[tuple[int, in
     return found
 
 
+def best_apart(spans: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """Of spans that overlap, the one that covers most of its notice; equal shares go to the longer span."""
+    taken, kept = bytearray(max((s[2] for s in spans), default=-1) + 1), []
+    for span in sorted(spans, key=lambda s: (-s[3], s[1] - s[2], s)):
+        _, first, last, _ = span
+        if 1 not in taken[first:last + 1]:
+            taken[first:last + 1] = b"\1" * (last + 1 - first)
+            kept.append(span)
+    return sorted(kept)
+
+
 SPAN = StructType([StructField("label", StringType()), StructField("first_word", LongType()),
                    StructField("last_word", LongType()), StructField("coverage", DoubleType())])
 FOUND = StructType([
@@ -144,17 +155,22 @@ FOUND = StructType([
 
 def license_scan(text: Column, phrases: Sequence[tuple[str, str]] = PHRASES,
                  notices: Sequence[tuple[str, str]] = NOTICES, least_run: int = 4, most_gap: int = 12,
-                 least_coverage: float = 0.6) -> Column:
+                 least_coverage: float = 0.6, marks: Mapping[str, Sequence[Sequence[str]]] = MARKS) -> Column:
     """A struct of what each whole text says about its licence.
 
     ``phrase_labels`` and ``phrase_starts`` name every place of a phrase, in
     text order. ``spans`` are the parts that chained runs of at least
     ``least_run`` words show to be a notice, with the covered share of its
-    words. ``score`` is the largest covered share of any wording, 1 for a
+    words. A label in ``marks`` also needs one wording of each of its groups,
+    unchanged, in the span or up to ``least_run`` words after it. Spans do not
+    overlap: the best-fitting one stays. ``score`` is the largest covered share of any wording, 1 for a
     phrase. Null and empty texts have no words, no places and score 0.
     """
     wordings = [(label, words(t.encode())) for label, t in (*phrases, *notices)]
 
+    needed = {label: [[b" " + b" ".join(words(t.encode())) + b" " for t in group] for group in groups]
+              for label, groups in marks.items()}
+
     def make():
         automaton = WordAutomaton([w for _, w in wordings])
         phrase_at = defaultdict(list)
@@ -182,9 +198,11 @@ def license_scan(text: Column, phrases: Sequence[tuple[str, str]] = PHRASES,
                     share = min(1.0, covered / len(wording))
                     score = max(score, share)
                     if number >= len(phrases) and share >= least_coverage:
-                        spans.append((label, first, last, share))
+                        part = b" " + b" ".join(w[first:last + 1 + least_run]) + b" "
+                        if all(any(t in part for t in group) for group in needed.get(label, ())):
+                            spans.append((label, first, last, share))
             places = sorted(places)
-            return len(w), [p[1] for p in places], [p[0] for p in places], sorted(spans), score
+            return len(w), [p[1] for p in places], [p[0] for p in places], best_apart(spans), score
         return one
 
     return per_text(make, FOUND, text)

@@ -53,6 +53,21 @@ def test_changed_notices_are_found_as_spans(spark):
     assert clean["spans"] == [] and clean["score"] < 0.5
 
 
+def test_sibling_licences_are_told_apart(spark):
+    cc, gnu = "This work is licensed under a Creative Commons Attribution", "This work is licensed under the GNU "
+    expected = {
+        cc + " 4.0 International License": ["cc-by"], cc + " 3.0 Unported License": ["cc-by"],
+        cc + "-NonCommercial 4.0 International License": ["cc-by-nc"],
+        cc + "-Non-Commercial-ShareAlike 4.0 International License": ["cc-by-nc-sa"],
+        cc + "-NoDerivatives 4.0 International License": ["cc-by-nd"],
+        cc + "-NonCommercial-NoDerivatives 4.0 International License": ["cc-by-nc-nd"],
+        gnu + "General Public License, version 2": ["gpl-2"], gnu + "General Public License, version 3": ["gpl-3"],
+        gnu + "Lesser General Public License, version 3": ["lgpl-3"], gnu + "Affero General Public License, version 3": ["agpl-3"],
+        gnu + "General Public License, version 1": []}
+    found = scan(spark, [f"{prose(7, 30)} {text}. {prose(8, 30)}" for text in expected])
+    assert [[s["label"] for s in row["spans"]] for row in found] == list(expected.values())
+
+
 def test_automaton_gives_the_longest_run_at_each_word():
     wordings = [b"a b a b c".split(), b"b a a c b".split(), b"c c a b a".split()]
     automaton = WordAutomaton(wordings)
