@@ -39,7 +39,7 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
             return ([w[i:i + window] for i in range(max(1, len(w) - window + 1))] if w else [],)
         return one
 
-    cut = benchmark.where("item_id IS NOT NULL").select(
+    cut = benchmark.select(
         F.col("item_id").cast("string").alias("item_id"), per_text(make, fields, F.col("text")).alias("cut"))
     each = (cut.select("item_id", F.explode("cut.windows").alias("window"))
             .groupBy("window").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids")))
@@ -93,7 +93,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     each worker's index however large the benchmark is; every block meets all
     documents. Null and empty texts have no words. Repeated documents each
     get their own result, copies of items count under each of their ids, and
-    items with a null id or no words are left out. An input column named
+    items with a null id hit words without adding an id, and items without
+    words are left out. An input column named
     ``found`` is replaced; all others are kept.
     """
     windows = store_table(item_windows(benchmark, window), "item-windows")

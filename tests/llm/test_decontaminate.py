@@ -12,14 +12,14 @@ def plain(text, window):
     w, hits, items = words((text or "").encode()), set(), set()
     for item, of in ITEMS:
         x = words((of or "").encode())
-        if item is None or not x:
+        if not x:
             continue
         size = min(window, len(x))
         for i in range(len(x) - size + 1):
             for j in range(len(w) - size + 1):
                 if w[j:j + size] == x[i:i + size]:
                     hits.update(range(j, j + size))
-                    items.add(str(item))
+                    items.update([str(item)] if item is not None else [])
     return len(w), sorted(hits), sorted(items)
 
 
