@@ -27,6 +27,11 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def with_safe_key(messages: DataFrame) -> DataFrame:
+    """Put ``tree_id`` into a struct, which joins on null ids as on any others."""
+    return messages.withColumn("tree_id", F.struct("tree_id"))
+
+
 def best_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
     """The messages on the ``keep`` best root-to-leaf paths of each tree.
 
@@ -35,9 +40,10 @@ def best_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
     smaller leaf id. Returns ``tree_id``, ``branch`` (1 is best), ``message_id``
     and ``height`` (0 for the leaf). A missing parent makes a root; messages
     whose parents form a circle belong to no branch. Ids are unique in a tree.
+    Messages with a null ``tree_id`` are one tree of their own.
     """
     key = ["tree_id", "message_id"]
-    nodes = store_table(messages.select(*key, "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")), "messages")
+    nodes = store_table(with_safe_key(messages).select(*key, "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")), "messages")
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
     reach = store_table(nodes.join(known.withColumn("up", F.col("parent_id")), ["tree_id", "parent_id"], "left")
                         .select(*key, "up", "score"), "replies")
@@ -60,7 +66,7 @@ def best_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
         higher = path.join(steps[k], key).select(
             "tree_id", F.col("up").alias("message_id"), "branch", (F.col("height") + (1 << k)).alias("height"))
         path = store_table(path.unionByName(higher), "branches")
-    return path
+    return path.withColumn("tree_id", F.col("tree_id.tree_id"))
 
 
 def format_branches(messages: DataFrame, keep: int = 1, trained_role: str = "assistant") -> DataFrame:
@@ -69,11 +75,11 @@ def format_branches(messages: DataFrame, keep: int = 1, trained_role: str = "ass
     ``messages`` also has ``role`` and ``text``. Returns ``tree_id``,
     ``branch``, ``conversation`` and ``loss_spans``: where the texts of
     ``trained_role`` stand, as [first, end) in characters. Null roles and texts
-    are written as empty.
+    are written as empty. Messages with a null ``tree_id`` are one tree.
     """
-    path = best_branches(messages, keep)
+    path = with_safe_key(best_branches(messages, keep))
     turn = F.concat(F.lit(ROLE), escaped(F.col("role")), F.lit(TEXT), escaped(F.col("text")), F.lit(END))
-    turns = path.join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"]).select(
+    turns = path.join(with_safe_key(messages).select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"]).select(
         "tree_id", "branch", "height", (F.col("role") == trained_role).alias("trained"), turn.alias("turn"),
         F.length(escaped(F.col("text"))).cast("long").alias("n"))
     so_far = F.sum(F.length("turn")).over(Window.partitionBy("tree_id", "branch").orderBy(F.desc("height")))
@@ -81,7 +87,7 @@ def format_branches(messages: DataFrame, keep: int = 1, trained_role: str = "ass
     placed = turns.withColumn("span", F.when(F.col("trained"), F.struct((end - F.col("n")).alias("first"), end.alias("end"))))
     in_order = F.array_sort(F.collect_list(F.struct((-F.col("height")).alias("place"), "turn", "span")))
     return placed.groupBy("tree_id", "branch").agg(in_order.alias("turns")).select(
-        "tree_id", "branch", F.array_join("turns.turn", "").alias("conversation"),
+        "tree_id.tree_id", "branch", F.array_join("turns.turn", "").alias("conversation"),
         F.filter("turns.span", lambda s: s.isNotNull()).alias("loss_spans"))
 
 
@@ -116,7 +122,10 @@ def as_reply_tree(conversations: DataFrame) -> DataFrame:
 
 
 def formatted_digests(conversations: DataFrame) -> DataFrame:
-    """Format every conversation, read it back, and return digests of its turns and of its trained text."""
+    """Format every conversation, read it back, and return digests of its turns and of its trained text.
+
+    Rows with a null ``conv_id`` are one conversation of their own.
+    """
     formatted = format_branches(as_reply_tree(conversations)).withColumns({
         "turns": read_turns(F.col("conversation")), "loss": read_loss(F.col("conversation"), F.col("loss_spans"))})
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")

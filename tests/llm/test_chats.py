@@ -13,10 +13,10 @@ def test_conversations_read_back_exactly(spark):
     rng = random.Random(1)
     rows = [(c, t, rng.choice(["user", "assistant", "system", None, "<|end|>"]), rng.choice(ODD) if rng.random() < 0.8 else "x" * 9_000)
             for c in range(40) for t in range(1 + c % 9)]
-    rows += [(99, None, "user", "b"), (99, 1, "user", "a"), (99, 1, "user", "a"), (None, 0, "assistant", "lost")]
+    rows += [(99, None, "user", "b"), (99, 1, "user", "a"), (99, 1, "user", "a"), (None, 0, "assistant", "no id"), (None, 1, "user", "nor here")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("branch", F.lit(5))
     found = {r["conv_id"]: r for r in formatted_digests(table.repartition(6)).collect()}
-    assert set(found) == {r[0] for r in rows if r[0] is not None}
+    assert set(found) == {r[0] for r in rows}
     for conv, row in found.items():
         own = sorted((r for r in rows if r[0] == conv), key=lambda r: (r[1] is not None, r[1] or 0))
         turns = "".join(f"{r or ''}\n{t or ''}\n" for _, _, r, t in own)
