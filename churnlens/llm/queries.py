@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.llm.alignment import add_support, align
 from churnlens.llm.decontaminate import contamination
 from churnlens.llm.language_model import score_texts
 from churnlens.llm.licenses import license_scan
@@ -96,3 +97,12 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = read_table(spark, tables, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how common its links are in the corpus."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        aligned = align(read_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), file.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = add_support(aligned, lambda rows: rows.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
