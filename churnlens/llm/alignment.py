@@ -15,8 +15,9 @@ from __future__ import annotations
 import base64
 import heapq
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PARTS = 16
 #: Bits of a token id, and of a document's place in its run.
 ID_BITS, PLACE_BITS = 20, 16
-#: Linked tokens after which a task closes its runs, and words that it remembers meanwhile.
-RUN_LINKS, WORDS = 3_000_000, 300_000
+#: Words after which a task closes its runs, and different words that it remembers from then on.
+RUN_WORDS, WORDS = 1_000_000, 300_000
 #: Pairs in a block of a run, and runs that are merged at once.
 BLOCK, FAN = 1 << 16, 64
 
@@ -106,57 +107,83 @@ class Words:
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [bytes([int(x[3:5], 16)]) if self.second.is_byte(i) else x.replace("▁", " ").encode()
                              for i, x in enumerate(names)]
-        self.space = self.second.piece_to_id("▁")
+        self.lengths = [np.array([len(self.first_bytes.get(i, b"")) for i in range(max(self.first_bytes) + 1)]),
+                        np.array([len(x) for x in self.second_bytes])]
+        self.space = self.first.encode_ordinary(" "), [self.second.piece_to_id("▁")]
+        self.signs = [*map(str, range(max(map(len, self.lengths)))), ",", "|", ";", "\n"]
         across = any(re.search("[^▁]▁", x) for x in names)  # then only whole texts give the right tokens
         self.cut = re.compile(r"(?!)" if across else r"(?<=\S)(?= )")
         self.forget()
 
     def forget(self) -> None:
-        self.place, self.groups, self.sizes, self.links, self.pairs, self.unusable = {}, [], [], [], [], set()
+        self.place = defaultdict()
+        self.place.default_factory = self.place.__len__  # new words are numbered as they come
+        self.groups, self.unusable = [], set()
+        self.sizes, self.pairs = np.zeros((0, 4), np.int64), np.zeros(0, np.int64)
 
     def of(self, text: str) -> list[int]:
         """The places of the text's words, a space put before the first."""
-        words = self.cut.split(" " + text)
-        if new := [w for w in dict.fromkeys(words) if w not in self.place]:
-            for word, second in zip(new, self.second.encode([w[1:] for w in new], num_threads=1)):
-                self.add(word, self.first.encode_ordinary(word), second if word != " " else [self.space])
-        return list(map(self.place.__getitem__, words))
-
-    def add(self, word: str, first: list[int], second: list[int]) -> None:
-        """Cut one word's tokens into groups. Tokens that do not spell the word make it unusable."""
-        self.place[word] = len(self.place)
-        a, b = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if not b"".join(a) == b"".join(b) == word.encode():
-            self.unusable.add(self.place[word])
-            first, second, a, b = [], [], [], []
-        ends, others = list(accumulate(map(len, a))), list(accumulate(map(len, b)))
-        if ends == others:
-            groups, pairs = [f"{x}|{y}" for x, y in zip(first, second)], [x << ID_BITS | y for x, y in zip(first, second)]
-        else:
-            groups, pairs, i, j = [], [], 0, 0
-            for end in sorted({*ends} & {*others}):
-                to_i, to_j = ends.index(end, i) + 1, others.index(end, j) + 1
-                own, other = first[i:to_i], second[j:to_j]
-                groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-                pairs += [x << ID_BITS | y for x in own for y in other]
-                i, j = to_i, to_j
-        self.groups.append(";".join(groups))
-        self.sizes.append((len(a), len(b), len(groups)))
-        self.links.append(len(pairs))
-        self.pairs += pairs
+        return list(map(self.place.__getitem__, self.cut.split(" " + text)))
+
+    def learn(self) -> None:
+        """Cut the tokens of all new words into groups. Words that their tokens do not spell are unusable."""
+        new = list(islice(self.place, len(self.groups), None))
+        if not new:
+            return
+        both = [list(map(self.first.encode_ordinary, new)), self.second.encode([w[1:] for w in new], num_threads=1)]
+        for i, word in enumerate(new):
+            if word == " ":
+                both[1][i] = self.space[1]
+        tables = self.first_bytes, self.second_bytes
+        ends = np.cumsum([len(w.encode()) for w in new])
+        if not all(self.spells(side, table, new, ends) for side, table in zip(both, tables)):
+            for i, word in enumerate(new):
+                if not all(b"".join(map(table.__getitem__, side[i])) == word.encode() for side, table in zip(both, tables)):
+                    self.unusable.add(len(self.groups) + i)
+                    both[0][i], both[1][i] = self.space
+        (a, n_a), (b, n_b) = ((np.fromiter(chain.from_iterable(x), np.int64), np.array(list(map(len, x)))) for x in both)
+        end_a, end_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+        cuts = np.intersect1d(end_a, end_b, assume_unique=True)
+        of_a, of_b = np.searchsorted(cuts, end_a), np.searchsorted(cuts, end_b)
+        last_a, last_b = np.cumsum(np.bincount(of_a)), np.cumsum(np.bincount(of_b))
+        first_b = np.r_[0, last_b[:-1]]
+        comma, bar, semicolon, line_end = range(len(self.signs) - 4, len(self.signs))
+        signs = np.empty((len(a) + len(b), 2), np.int64)  # an id and what follows it
+        i, j = np.arange(len(a)), np.arange(len(b))
+        signs[i + first_b[of_a]] = np.column_stack([a, np.where(i + 1 == last_a[of_a], bar, comma)])
+        after = np.where(j + 1 == last_b[of_b], semicolon, comma)
+        after[np.cumsum(n_b) - 1] = line_end
+        signs[j + last_a[of_b]] = np.column_stack([b, after])
+        self.groups += "".join(map(self.signs.__getitem__, signs.ravel().tolist())).split("\n")[:-1]
+        each = (last_b - first_b)[of_a]
+        self.pairs = np.r_[self.pairs, np.repeat(a << ID_BITS, each) | b[stretches(first_b[of_a], each)]]
+        n_groups = np.diff(of_a[np.cumsum(n_a) - 1] + 1, prepend=0)
+        self.sizes = np.vstack([self.sizes, np.column_stack([n_a, n_b, n_groups, np.add.reduceat(each, np.cumsum(n_a) - n_a)])])
+
+    @staticmethod
+    def spells(tokens: list[list[int]], table, words: list[str], ends: np.ndarray) -> bool:
+        """Whether the tokens of all words spell exactly these words, which end at these bytes."""
+        spelled = list(map(table.__getitem__, chain.from_iterable(tokens)))
+        found = np.cumsum([0, *map(len, spelled)])[np.cumsum(list(map(len, tokens)))]
+        return np.array_equal(found, ends) and b"".join(spelled) == "".join(words).encode()
+
+
+def stretches(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places from each start on, as many as its length."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 def close_run(words: Words, rows: list[int], texts: list[list[int]]) -> Iterator[dict]:
     """The rows of some texts, then one run of (pair, text) records for each part."""
-    links = np.array(words.links, np.int64)
-    sizes = np.column_stack([np.array(words.sizes, np.int64), links])
+    words.learn()
+    texts = [own if words.unusable.isdisjoint(own) else [] for own in texts]
     for row, own in zip(rows, texts):
-        total = sizes[own].sum(axis=0).tolist()
+        total = words.sizes[own].sum(axis=0).tolist()
         yield dict(zip(("row", "n_a", "n_b", "n_groups", "n_links"), (row, *total)),
                    groups=";".join(map(words.groups.__getitem__, own)))
-    every = np.concatenate(texts)
-    starts, each = np.cumsum(links) - links, links[every]
-    pairs = np.array(words.pairs, np.int64)[np.arange(each.sum()) + np.repeat(starts[every] - np.cumsum(each) + each, each)]
+    links, every = words.sizes[:, 3], np.fromiter(chain.from_iterable(texts), np.int64)
+    each = links[every]
+    pairs = words.pairs[stretches((np.cumsum(links) - links)[every], each)]
     place = np.repeat(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), each)
     records = ((pairs >> ID_BITS) % PARTS << 2 * ID_BITS | pairs) << PLACE_BITS | place
     records, times = np.unique(records, return_counts=True)
@@ -184,28 +211,22 @@ def align(documents: DataFrame, ranks: str, pieces: bytes) -> DataFrame:
     kind = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, ids, texts, links = Words(ranks, pieces), {}, [], 0
+        words, ids, texts, size = Words(ranks, pieces), {}, [], 0
 
         def close() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist(
                 [{"doc_id": ids.get(x.get("row")), **x} for x in close_run(words, list(ids), texts)], kind)
 
         for batch in batches:
-            blank = []
             for doc_id, text, row in zip(*(column.to_pylist() for column in batch.columns)):
-                own = words.of(text) if text else None
-                if own is None or not words.unusable.isdisjoint(own):
-                    blank.append({"doc_id": doc_id, "row": row, "n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups": ""})
-                    continue
                 ids[row] = doc_id
-                texts.append(own)
-                links += sum(map(words.links.__getitem__, own))
-                if links > RUN_LINKS or len(texts) >> PLACE_BITS or len(words.place) > WORDS:
+                texts.append(words.of(text) if text else [])
+                size += len(texts[-1])
+                if size > RUN_WORDS or len(texts) >> PLACE_BITS:
                     yield close()
-                    ids, texts, links = {}, [], 0
+                    ids, texts, size = {}, [], 0
                     if len(words.place) > WORDS:
                         words.forget()
-            yield pa.RecordBatch.from_pylist(blank, kind)
         if texts:
             yield close()
 
