@@ -38,7 +38,7 @@ PARTS = 16
 #: Bits of a token id, and of a document's place in its run.
 ID_BITS, PLACE_BITS = 20, 16
 #: Words after which a task closes its runs, and different words that it remembers from then on.
-RUN_WORDS, WORDS = 1_000_000, 300_000
+RUN_WORDS, WORDS = 1_000_000, 600_000
 #: Pairs in a block of a run, and runs that are merged at once.
 BLOCK, FAN = 1 << 16, 64
 
