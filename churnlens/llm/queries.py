@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.alignment import add_support, align
 from churnlens.llm.decontaminate import contamination
+from churnlens.llm.hard_negatives import mine
 from churnlens.llm.language_model import score_texts
 from churnlens.llm.licenses import license_scan
 from churnlens.llm.neighbours import nearest
@@ -106,3 +107,10 @@ def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     found = add_support(aligned, lambda rows: rows.withColumn("groups_sha256", digest).drop("groups"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Near vectors of other labels for every fiftieth vector; every seventh label is shifted, as noise to mine against."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", F.col("embedding").alias("vector"), label.alias("label"))
+    return mine(vectors, vectors.where("vec_id % 50 = 0"))
