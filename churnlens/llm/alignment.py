@@ -38,7 +38,7 @@ PARTS = 16
 #: Bits of a token id, and of a document's place in its run.
 ID_BITS, PLACE_BITS = 20, 16
 #: Words after which a task closes its runs, and different words that it remembers from then on.
-RUN_WORDS, WORDS = 1_000_000, 600_000
+RUN_WORDS, WORDS = 500_000, 250_000
 #: Pairs in a block of a run, and runs that are merged at once.
 BLOCK, FAN = 1 << 16, 64
 
@@ -218,7 +218,7 @@ def align(documents: DataFrame, ranks: str, pieces: bytes) -> DataFrame:
                 [{"doc_id": ids.get(x.get("row")), **x} for x in close_run(words, list(ids), texts)], kind)
 
         for batch in batches:
-            for doc_id, text, row in zip(*(column.to_pylist() for column in batch.columns)):
+            for doc_id, text, row in ((x.as_py() for x in values) for values in zip(*batch.columns)):
                 ids[row] = doc_id
                 texts.append(words.of(text) if text else [])
                 size += len(texts[-1])
