@@ -15,6 +15,7 @@ from churnlens.llm.licenses import license_scan
 from churnlens.llm.neighbours import nearest
 from churnlens.llm.packing import pack
 from churnlens.llm.page_text import main_text, train_block_tree
+from churnlens.llm.shingle_join import similar_texts
 from churnlens.llm.simhash import fingerprint, near_groups
 from churnlens.llm.toxicity import fit_severity, severity
 from churnlens.llm.warc import page_index, page_records, write_archive
@@ -114,3 +115,8 @@ def hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = read_table(spark, tables, "embeddings").select("vec_id", F.col("embedding").alias("vector"), label.alias("label"))
     return mine(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The smallest id of each document's group of texts that share at least 80 percent of their five-word shingles."""
+    return similar_texts(read_table(spark, tables, "documents"))
