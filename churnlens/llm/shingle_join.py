@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from churnlens.llm.components import components
-from churnlens.llm.text import spaced_words
+from churnlens.llm.simhash import roots, unite
 from churnlens.session import store_table
 
 #: Words in a shingle.
@@ -42,30 +42,42 @@ VECTOR = 8
 FILTER = 26
 #: Rounds in which documents are linked to one document for each prefix shingle.
 STARS = 2
-#: Different words whose hashes a task remembers.
-KNOWN = 1_000_000
+#: Links of which a task finds the connected nodes at once.
+LINKS = 1_000_000
+#: Longest words, in bytes, that are hashed through a random number for each place and byte.
+SHORT = 64
 
+NUMBERS = np.array([xxhash.xxh64_intdigest(bytes([b]), i) for i in range(SHORT) for b in range(256)], np.uint64)
 FACTORS = np.array([xxhash.xxh64_intdigest(b"", i) | 1 for i in range(WORDS)], np.uint64)
-
-
-class WordHashes(dict):
-    """Hashes of words, computed once while they are remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
-def shingles(text: bytes | None, hashes: WordHashes) -> np.ndarray:
+#: Lower-cases A-Z and turns all white space into spaces.
+PLAIN = bytes(0x20 if 9 <= b <= 13 else b for b in bytes(range(256)).lower())
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word between white space, with A-Z lower-cased."""
+    text = b" %b " % text.translate(PLAIN)
+    signs = np.frombuffer(text, np.uint8)
+    inside = signs != 0x20
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    ends = np.cumsum(lengths)
+    place = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
+    found = np.add.reduceat(NUMBERS[np.minimum(place, SHORT - 1) << 8 | signs[inside]], ends - lengths)
+    for i in np.flatnonzero(lengths > SHORT):
+        found[i] = xxhash.xxh64_intdigest(text[starts[i]:starts[i] + lengths[i]])
+    return found
+
+
+def shingles(text: bytes | None) -> np.ndarray:
     """The sorted 64-bit hashes of a text's distinct shingles; a shorter text is one shingle."""
-    words = spaced_words(text)
+    words = word_hashes(text or b"")
     if len(words) < WORDS:
-        return np.array([xxhash.xxh64_intdigest(b" ".join(words))] if words else [], np.uint64)
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    mixed = sum(codes[i:len(codes) - WORDS + 1 + i] * FACTORS[i] for i in range(WORDS))
-    return np.unique((mixed ^ mixed >> np.uint64(32)) * FACTORS[0])
+        return np.array([xxhash.xxh64_intdigest(words.tobytes())] if len(words) else [], np.uint64)
+    mixed = sum(words[i:len(words) - WORDS + 1 + i] * FACTORS[i] for i in range(WORDS))
+    found = np.sort((mixed ^ mixed >> np.uint64(32)) * FACTORS[0])
+    return found[np.r_[True, found[1:] != found[:-1]]]
 
 
 def set_key(found: np.ndarray) -> bytes:
@@ -79,11 +91,10 @@ def per_set(documents: DataFrame, fields: str, make: Callable[[list[np.ndarray]]
     kind = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                columns = make([shingles(text.as_py(), hashes) for text in part["text"]])
+                columns = make([shingles(text.as_py()) for text in part["text"]])
                 yield pa.RecordBatch.from_arrays([part["doc_id"], *columns], schema=kind)
 
     return rows.mapInArrow(run, schema)
@@ -99,7 +110,7 @@ def shingle_counts(documents: DataFrame) -> np.ndarray:
     """How many shingles of all documents fall on each counter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts, waiting, size = WordHashes(), np.zeros(1 << COUNTERS, np.int64), [], 0
+        counts, waiting, size = np.zeros(1 << COUNTERS, np.int64), [], 0
 
         def add() -> None:
             found = np.concatenate([*waiting, np.zeros(0, np.uint64)]) >> np.uint64(64 - COUNTERS)
@@ -107,7 +118,7 @@ def shingle_counts(documents: DataFrame) -> np.ndarray:
 
         for batch in batches:
             for text in batch["text"]:
-                waiting.append(shingles(text.as_py(), hashes))
+                waiting.append(shingles(text.as_py()))
                 size += len(waiting[-1])
                 if size > 1 << COUNTERS:
                     add()
@@ -214,9 +225,38 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return both.where(100 * F.col("same") >= similarity * (F.size("of_a") + F.size("of_b") - F.col("same"))).select("a", "b")
 
 
+def contracted(links: DataFrame) -> DataFrame:
+    """Fewer ``links`` between numbers that connect the same nodes.
+
+    Tasks that see many links of one component replace them by a star, so that
+    finding the groups needs few passes.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def connect() -> pa.RecordBatch:
+            nodes, ends = np.unique(np.hstack(waiting), return_inverse=True)
+            parent = np.arange(len(nodes))
+            unite(parent, *ends.reshape(2, -1))
+            first = nodes[roots(parent, np.arange(len(nodes)))]
+            return pa.RecordBatch.from_arrays([pa.array(nodes[first != nodes]), pa.array(first[first != nodes])], ["a", "b"])
+
+        for batch in batches:
+            waiting.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+            size += len(batch)
+            if size >= LINKS:
+                yield connect()
+                waiting, size = [], 0
+        if size:
+            yield connect()
+
+    return links.select("a", "b").repartition("a").mapInArrow(stars, "a long, b long")
+
+
 def in_groups(shared: DataFrame, links: DataFrame) -> DataFrame:
     """The prefix shingles that documents of different groups share, with the ``component`` of each row."""
-    groups = components(links).withColumnRenamed("node", "id")
+    groups = components(contracted(links)).withColumnRenamed("node", "id")
     rows = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     spread = rows.groupBy("token").agg(F.min("component").alias("least_group"), F.max("component").alias("last_group"))
     return store_table(rows.join(spread.where("least_group < last_group").select("token"), "token"), "shared-shingles")
@@ -267,7 +307,7 @@ def similar_texts(documents: DataFrame, similarity: int = 80) -> DataFrame:
     shared = store_table(tokens.join(repeated, "token").join(facts, "id"), "shared-shingles")
     wanted = sets.select("id", "key").join(shared.select("id").distinct(), "id")
     whole = store_table(whole_sets(documents, wanted), "whole-shingle-sets")
-    groups = components(linked_sets(shared, whole, similarity)).withColumnRenamed("node", "id")
+    groups = components(contracted(linked_sets(shared, whole, similarity))).withColumnRenamed("node", "id")
     of_key = store_table(sets.select("id", "key").join(groups, "id", "left").select(
         "key", F.coalesce("component", "id").alias("component")), "shingle-groups")
     first = (rows.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(of_key, "key")
