@@ -38,7 +38,7 @@ FAN = 64
 LONGER, COMPARISON = 8, 16
 #: 64-bit words in a document's bit vector.
 VECTOR = 8
-#: Bits of the filter for documents that share a prefix shingle with another.
+#: Bits of the filter for documents that are compared as a whole.
 FILTER = 26
 #: Rounds in which documents are linked to one document for each prefix shingle.
 STARS = 2
@@ -218,8 +218,11 @@ def may_link(similarity: int) -> Column:
     return (100 * F.least(a, b) >= similarity * F.greatest(a, b)) & (apart * (100 + similarity) <= (a + b) * (100 - similarity))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose whole sets are similar enough."""
+def verified(pairs: DataFrame, documents: DataFrame, keys: DataFrame, similarity: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose whole sets are similar enough. ``keys`` holds the key of each set's id."""
+    pairs = store_table(pairs, "shingle-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = store_table(whole_sets(documents, keys.join(ids, "id")), "whole-shingle-sets")
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b").withColumn(
         "same", F.size(F.array_intersect("of_a", "of_b")))
     return both.where(100 * F.col("same") >= similarity * (F.size("of_a") + F.size("of_b") - F.col("same"))).select("a", "b")
@@ -262,8 +265,11 @@ def in_groups(shared: DataFrame, links: DataFrame) -> DataFrame:
     return store_table(rows.join(spread.where("least_group < last_group").select("token"), "token"), "shared-shingles")
 
 
-def linked_sets(shared: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all sets that are similar enough, directly or through others."""
+def linked_sets(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], similarity: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all sets that are similar enough, directly or through others.
+
+    ``verify`` keeps the pairs whose whole sets are.
+    """
     links = shared.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     rows = shared.withColumn("component", F.col("id"))
     for i in range(STARS):
@@ -271,7 +277,7 @@ def linked_sets(shared: DataFrame, sets: DataFrame, similarity: int) -> DataFram
         first = rows.groupBy("token").agg(F.min(F.struct(F.xxhash64(F.lit(i), "id").alias("place"), *names)).alias("a"))
         stars = first.join(rows.select("token", F.struct(*names).alias("b")), "token").where(
             (F.col("a.component") != F.col("b.component")) & may_link(similarity))
-        found = verified(stars.select("a.id", "b.id").toDF("a", "b").distinct(), sets, similarity)
+        found = verify(stars.select("a.id", "b.id").toDF("a", "b").distinct())
         links = store_table(links.union(found), "shingle-links")
         rows = in_groups(shared, links)
     # Of each shingle's rows, those of its largest group need not be compared with each other.
@@ -284,8 +290,7 @@ def linked_sets(shared: DataFrame, sets: DataFrame, similarity: int) -> DataFram
                    & once & may_link(similarity))
     pairs = pairs.groupBy(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).agg(
         F.count("*").alias("shared"), F.min(F.least("a.least", "b.least")).alias("least"))
-    enough = store_table(pairs.where("shared >= least").select("a", "b"), "shingle-pairs")
-    return links.union(verified(enough, sets, similarity))
+    return links.union(verify(pairs.where("shared >= least").select("a", "b")))
 
 
 def similar_texts(documents: DataFrame, similarity: int = 80) -> DataFrame:
@@ -305,9 +310,8 @@ def similar_texts(documents: DataFrame, similarity: int = 80) -> DataFrame:
     repeated = tokens.groupBy("token").count().where("count > 1").select("token")
     facts = sets.select("id", "n_shingles", "least", *(F.col("bits")[i].alias(f"bits{i}") for i in range(VECTOR)))
     shared = store_table(tokens.join(repeated, "token").join(facts, "id"), "shared-shingles")
-    wanted = sets.select("id", "key").join(shared.select("id").distinct(), "id")
-    whole = store_table(whole_sets(documents, wanted), "whole-shingle-sets")
-    groups = components(contracted(linked_sets(shared, whole, similarity))).withColumnRenamed("node", "id")
+    links = linked_sets(shared, lambda pairs: verified(pairs, documents, sets.select("id", "key"), similarity), similarity)
+    groups = components(contracted(links)).withColumnRenamed("node", "id")
     of_key = store_table(sets.select("id", "key").join(groups, "id", "left").select(
         "key", F.coalesce("component", "id").alias("component")), "shingle-groups")
     first = (rows.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(of_key, "key")
