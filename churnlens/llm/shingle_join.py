@@ -38,10 +38,10 @@ FAN = 64
 LONGER, COMPARISON = 8, 16
 #: 64-bit words in a document's bit vector.
 VECTOR = 8
-#: Bits of the filter for documents that are compared as a whole.
+#: Places of the filters, as bits of a hash.
 FILTER = 26
 #: Rounds in which documents are linked to one document for each prefix shingle.
-STARS = 2
+STARS = 1
 #: Links of which a task finds the connected nodes at once.
 LINKS = 1_000_000
 #: Longest words, in bytes, that are hashed through a random number for each place and byte.
@@ -180,31 +180,52 @@ def with_prefixes(documents: DataFrame, similarity: int) -> DataFrame:
     return per_set(documents, "key binary, n_shingles long, least int, prefix array<long>, bits array<long>", make)
 
 
-def filter_place(key: Column) -> Column:
-    """The place of a set's key in the filter: its first bits."""
-    return F.conv(F.hex(F.substring(key, 1, 4)), 16, 10).cast("long").bitwiseAND((1 << FILTER) - 1)
+def place_filter(rows: DataFrame, place: Column) -> np.ndarray:
+    """A bitmap of 8 MB at most of the places that rows have, to leave out others before a join."""
+    place = place.bitwiseAND((1 << FILTER) - 1) + 1
+    maps = rows.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros(1 << FILTER >> 3, np.uint8)
+    for row in maps.collect():
+        part = np.frombuffer(row["bits"], np.uint8)
+        bits[(row["bucket"] - 1) * len(part):][:len(part)] = part
+    return bits
+
+
+def in_filter(places: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    places = places & (1 << FILTER) - 1
+    return (bits[places >> 3] >> (places & 7) & 1).astype(bool)
 
 
 def whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """``id`` and all ``shingles`` of the sets in ``wanted`` (columns ``id`` and ``key``)."""
-    place = filter_place(F.col("key"))
-    maps = wanted.groupBy(F.bitmap_bucket_number(place + 1).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits")).collect()  # at most 8 MB
-    bits = np.zeros(1 << FILTER >> 3, np.uint8)
-    for row in maps:
-        part = np.frombuffer(row["bits"], np.uint8)
-        bits[(row["bucket"] - 1) * len(part):][:len(part)] = part
-    known = documents.sparkSession.sparkContext.broadcast(bits)
+    first = F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("long")
+    known = documents.sparkSession.sparkContext.broadcast(place_filter(wanted, first))
 
     def make(sets: list[np.ndarray]) -> list[pa.Array]:
         keys = [set_key(x) for x in sets]
-        places = [int.from_bytes(key[:4]) & (1 << FILTER) - 1 for key in keys]
-        keep = [known.value[place >> 3] >> (place & 7) & 1 for place in places]
+        keep = in_filter(np.array([int.from_bytes(key[:4]) for key in keys]), known.value)
         return [pa.array([key if kept else None for key, kept in zip(keys, keep)], pa.binary()),
                 lists([x if kept else x[:0] for x, kept in zip(sets, keep)])]
 
-    found = per_set(documents, "key binary, shingles array<long>", make).where("key is not null")
-    return found.join(wanted, "key").select("id", "shingles").dropDuplicates(["id"])
+    found = per_set(documents, "key binary, shingles array<long>", make).where("key is not null").drop("doc_id")
+    return found.join(wanted, "key").dropDuplicates(["key"]).select("id", "shingles")
+
+
+def repeated_tokens(sets: DataFrame) -> DataFrame:
+    """``token`` and ``id`` of the prefix shingles that more than one set has."""
+    tokens = sets.select(F.explode("prefix").alias("token"))
+    repeated = store_table(tokens.groupBy("token").count().where("count > 1").select("token"), "repeated-shingles")
+    known = sets.sparkSession.sparkContext.broadcast(place_filter(repeated, F.col("token")))
+
+    def may_repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch["prefix"].flatten().to_numpy()
+            ids = np.repeat(batch["id"].to_numpy(), batch["prefix"].value_lengths().to_numpy())
+            kept = in_filter(tokens, known.value)
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[kept]), pa.array(ids[kept])], ["token", "id"])
+
+    return sets.select("id", "prefix").mapInArrow(may_repeat, "token long, id long").join(repeated, "token")
 
 
 def may_link(similarity: int) -> Column:
@@ -306,10 +327,8 @@ def similar_texts(documents: DataFrame, similarity: int = 80) -> DataFrame:
     rows = store_table(with_prefixes(documents, similarity), "shingle-prefixes")
     sets = store_table(rows.where("n_shingles > 0").drop("doc_id").dropDuplicates(["key"])
                        .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
-    tokens = sets.select("id", F.explode("prefix").alias("token"))
-    repeated = tokens.groupBy("token").count().where("count > 1").select("token")
     facts = sets.select("id", "n_shingles", "least", *(F.col("bits")[i].alias(f"bits{i}") for i in range(VECTOR)))
-    shared = store_table(tokens.join(repeated, "token").join(facts, "id"), "shared-shingles")
+    shared = store_table(repeated_tokens(sets).join(facts, "id"), "shared-shingles")
     links = linked_sets(shared, lambda pairs: verified(pairs, documents, sets.select("id", "key"), similarity), similarity)
     groups = components(contracted(links)).withColumnRenamed("node", "id")
     of_key = store_table(sets.select("id", "key").join(groups, "id", "left").select(
