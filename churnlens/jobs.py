@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import clean, drift
+from churnlens.operators import calibration, clean, drift
 from churnlens.operators import features as feat
 from churnlens.operators import metrics, models, prepare, profile, retention
 from churnlens.operators import timeline as tl
@@ -167,6 +167,14 @@ def forward_churn_panel(spark: SparkSession, root: str) -> DataFrame:
     return retention.forward_churn_panel(_tables(spark, root))
 
 
+def feature_adoption_churn(spark: SparkSession, root: str) -> DataFrame:
+    return retention.feature_adoption_churn(_tables(spark, root))
+
+
+def monthly_revenue_movements(spark: SparkSession, root: str) -> DataFrame:
+    return retention.monthly_revenue_movements(_tables(spark, root).subscriptions)
+
+
 def churn_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Both models trained on past quarters and judged on the next, predictions written under the checkpoint folder."""
     return backtest.churn_backtest(forward_churn_panel(spark, root), scratch_path(spark, "backtest"))
@@ -227,6 +235,14 @@ def model_comparison_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.model_comparison(_scores(spark, root), 0.5)
 
 
+def model_auc_difference(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.model_auc_difference(_scores(spark, root))
+
+
+def calibrated_scores(spark: SparkSession, root: str) -> DataFrame:
+    return calibration.calibrated_scores(_scores(spark, root))
+
+
 def top_risk_accounts(spark: SparkSession, root: str) -> DataFrame:
     return metrics.top_risk_accounts(_scores(spark, root), k=100)
 
@@ -297,7 +313,7 @@ def csv_sink(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- profile and preparation
 
 def label_profile(spark: SparkSession, root: str) -> DataFrame:
-    return profile.label_profile(feature_table(spark, root))
+    return profile.label_profile(_account_labels(spark, root))
 
 
 def churn_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
@@ -310,7 +326,7 @@ def top_missing_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_inputs(spark: SparkSession, root: str) -> DataFrame:
-    return prepare.model_inputs_table(feature_table(spark, root))
+    return prepare.model_inputs_table(_account_labels(spark, root))
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:

@@ -93,6 +93,18 @@ def confusion_counts(scores: DataFrame, threshold: float = 0.5, groups=GROUPS, l
         F.count(F.lit(1)).alias("rows"))
 
 
+def confusion_from_counts(counts: DataFrame, threshold: float = 0.5, groups=GROUPS) -> DataFrame:
+    """:func:`confusion_counts` from rows with a ``score`` and ``pos`` and ``neg`` counts."""
+    above = F.col("score") >= F.lit(float(threshold))
+
+    def total(name, condition):
+        return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0))
+
+    return counts.groupBy(*groups).agg(
+        total("neg", ~above).alias("tn"), total("neg", above).alias("fp"), total("pos", ~above).alias("fn"),
+        total("pos", above).alias("tp"), F.sum(F.col("pos") + F.col("neg")).alias("rows"))
+
+
 def accuracy(scores: DataFrame, threshold: float = 0.5, groups=GROUPS, label=LABEL,
              score=SCORE) -> DataFrame:
     """Share of rows whose decision equals the label."""
@@ -159,7 +171,8 @@ def metrics_report(scores: DataFrame, threshold: float = 0.5, groups=GROUPS, lab
     [fn, tp]]`` and a class report keyed '0', '1', 'accuracy', 'macro avg',
     'weighted avg' (supports as doubles), ready for a JSON writer."""
     groups = list(groups)
-    c = confusion_counts(scores, threshold, groups, label, score)
+    ranges = score_ranges(score_counts(scores, groups, label, score), groups)
+    c = confusion_from_counts(ranges, threshold, groups)
     m = report_columns(F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp"))
     acc = ratio_or_zero(F.col("tn") + F.col("tp"), F.col("rows"))
 
@@ -173,7 +186,7 @@ def metrics_report(scores: DataFrame, threshold: float = 0.5, groups=GROUPS, lab
                       cls(m["macro_p"], m["macro_r"], m["macro_f1"], m["n"]).alias("macro avg"),
                       cls(m["weighted_p"], m["weighted_r"], m["weighted_f1"], m["n"])
                       .alias("weighted avg"))
-    auc = roc_auc(scores, groups, label, score).select(*groups, "roc_auc")
+    auc = roc_auc_from_ranges(ranges, groups).select(*groups, "roc_auc")
     matrix = F.array(F.array(F.col("tn"), F.col("fp")), F.array(F.col("fn"), F.col("tp")))
     return (c.join(auc, groups, "left")
             .select(*groups, "roc_auc", acc.alias("accuracy"), matrix.alias("confusion_matrix"),
@@ -277,9 +290,10 @@ def model_comparison(scores: DataFrame, threshold: float = 0.5, groups=GROUPS, l
                      score=SCORE) -> DataFrame:
     """AUC, accuracy and churn-class precision, recall, F1 per group at one threshold."""
     groups = list(groups)
-    c = confusion_counts(scores, threshold, groups, label, score)
+    ranges = score_ranges(score_counts(scores, groups, label, score), groups)
+    c = confusion_from_counts(ranges, threshold, groups)
     m = report_columns(F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp"))
-    auc = roc_auc(scores, groups, label, score).select(*groups, "roc_auc")
+    auc = roc_auc_from_ranges(ranges, groups).select(*groups, "roc_auc")
     return (c.join(auc, groups, "left")
             .select(*groups, "roc_auc",
                     ((F.col("tn") + F.col("tp")) / F.col("rows")).alias("accuracy"),
@@ -370,3 +384,41 @@ def approx_roc_auc(scores: DataFrame, points: int = 1000, size: int = 8000, grou
         both.select(*groups, F.explode(F.kll_sketch_get_quantile_double("low", at)).alias("score"), F.lit(0).alias(label)))
     auc = roc_auc(stand_ins, groups, label, "score").select(*groups, "roc_auc")
     return sketches.select(*groups, "positives", "negatives").join(auc, groups, "left")
+
+
+def model_auc_difference(scores: DataFrame, run: str = "run_id", key: str = "account_id",
+                         first: str = "logistic_regression", second: str = "random_forest") -> DataFrame:
+    """How much higher the second model's AUC is than the first's in each run, with a 95% confidence interval.
+
+    Only accounts that both models scored, with one outcome, count. An
+    account's placement is the share of accounts of the other outcome that its
+    score ranks on the right side, ties counting half; the spread of the
+    differences between both models' placements gives the standard error (DeLong's estimate).
+    Placements come from a histogram of the scores, so no pairs are made."""
+    both = scores.groupBy(run, key).agg(F.max(LABEL).alias(LABEL), F.min(LABEL).alias("least"), *[
+        F.max(F.when(F.col("model") == m, F.col(SCORE))).alias(name) for name, m in (("_first", first), ("_second", second))])
+    both = both.where(F.col("_first").isNotNull() & F.col("_second").isNotNull() & (F.col(LABEL) == F.col("least")))
+    long = store_table(both.select(run, key, LABEL, F.inline(F.array(*[
+        F.struct(F.lit(sign).alias("sign"), F.col(name).alias("score")) for sign, name in ((-1, "_first"), (1, "_second"))]))),
+        "compared-scores")
+    groups = [run, "sign"]
+    ranges = score_ranges(score_counts(long, groups, LABEL, "score"), groups)
+    totals = ranges.groupBy(*groups).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
+    placed = running_before(ranges, groups, ["score"], F.col(RANGE), sums=["pos", "neg"]).join(totals, groups).select(
+        *groups, "score", F.try_divide(F.col("neg_before") + F.col("neg") / 2, "negatives").alias("of_pos"),
+        F.try_divide(F.col("positives") - F.col("pos_before") - F.col("pos") / 2, "positives").alias("of_neg"))
+    positive, sign = F.col(LABEL) == 1, F.col("sign")
+    each = (long.join(placed, [*groups, "score"]).withColumn("placement", F.when(positive, F.col("of_pos")).otherwise(F.col("of_neg")))
+            .groupBy(run, key, LABEL).agg(F.sum(sign * F.col("placement")).alias("d"), *[
+                F.max(F.when(sign == s, F.col("placement"))).alias(name) for s, name in ((-1, "_first"), (1, "_second"))]))
+    n, m = F.count_if(positive), F.count_if(F.col(LABEL) == 0)
+    spread = F.try_divide(F.var_samp(F.when(positive, F.col("d"))), n) + F.try_divide(
+        F.var_samp(F.when(F.col(LABEL) == 0, F.col("d"))), m)
+    found = each.groupBy(run).agg(
+        n.alias("positives"), m.alias("negatives"), F.avg(F.when(positive, F.col("_first"))).alias("auc_logreg"),
+        F.avg(F.when(positive, F.col("_second"))).alias("auc_rf"),
+        F.when((n > 1) & (m > 1), F.sqrt(spread)).alias("std_error"))
+    difference, wide = F.col("auc_rf") - F.col("auc_logreg"), 1.96 * F.col("std_error")
+    return scores.select(run).distinct().join(found, run, "left").na.fill(0, ["positives", "negatives"]).select(
+        run, "positives", "negatives", "auc_logreg", "auc_rf", difference.alias("difference"), "std_error",
+        (difference - wide).alias("low"), (difference + wide).alias("high"))

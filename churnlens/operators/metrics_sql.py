@@ -146,3 +146,26 @@ SELECT run_id, model, (1 + 10 * lower_rows // n)::INT AS decile, count(*) AS row
        avg(p_churn) AS mean_score, count(*) FILTER (WHERE outcome = 1) / count(*) AS churn_rate
 FROM ranked GROUP BY ALL
 """
+
+MODEL_AUC_DIFFERENCE = """
+WITH both_models AS (
+  SELECT run_id, account_id, max(outcome) AS y, max(p_churn) FILTER (WHERE model = 'logistic_regression') AS l,
+         max(p_churn) FILTER (WHERE model = 'random_forest') AS f
+  FROM holdout_scores GROUP BY 1, 2 HAVING l IS NOT NULL AND f IS NOT NULL AND min(outcome) = max(outcome)),
+pairs AS (
+  SELECT p.run_id, p.account_id AS pos, n.account_id AS neg,
+         CASE WHEN p.l > n.l THEN 1 WHEN p.l = n.l THEN 0.5 ELSE 0 END::DOUBLE AS l,
+         CASE WHEN p.f > n.f THEN 1 WHEN p.f = n.f THEN 0.5 ELSE 0 END::DOUBLE AS f
+  FROM both_models p JOIN both_models n ON p.run_id = n.run_id AND p.y = 1 AND n.y = 0),
+of_pos AS (SELECT run_id, avg(l) AS l, avg(f) AS f FROM pairs GROUP BY run_id, pos),
+of_neg AS (SELECT run_id, avg(l) AS l, avg(f) AS f FROM pairs GROUP BY run_id, neg),
+counts AS (SELECT run_id, (SELECT count(*) FROM both_models b WHERE b.run_id = r.run_id AND y = 1) AS positives,
+                  (SELECT count(*) FROM both_models b WHERE b.run_id = r.run_id AND y = 0) AS negatives
+           FROM (SELECT DISTINCT run_id FROM holdout_scores) r),
+a AS (SELECT run_id, avg(l) AS auc_logreg, avg(f) AS auc_rf, var_samp(f - l) AS v FROM of_pos GROUP BY 1),
+b AS (SELECT run_id, var_samp(f - l) AS v FROM of_neg GROUP BY 1)
+SELECT run_id, positives, negatives, auc_logreg, auc_rf, auc_rf - auc_logreg AS difference,
+       sqrt(a.v / positives + b.v / negatives) AS std_error, difference - 1.96 * std_error AS low,
+       difference + 1.96 * std_error AS high
+FROM counts LEFT JOIN a USING (run_id) LEFT JOIN b USING (run_id)
+"""

@@ -195,7 +195,7 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, int]
 
 def modes_of(counts: dict[str, dict[str, int]]) -> dict:
     """Most frequent value per column, ties to the smallest (code-point order)."""
-    return {c: min(v for v, n in vc.items() if n == max(vc.values())) for c, vc in counts.items()}
+    return {c: min(vc, key=lambda v: (-vc[v], v)) for c, vc in counts.items()}
 
 
 def fit_modes(df: DataFrame, cols: Sequence[str]) -> dict:

@@ -30,6 +30,9 @@ CASES = [
     (jobs.cohort_retention, retention_sql.COHORT_RETENTION),
     (jobs.revenue_at_risk, retention_sql.REVENUE_AT_RISK),
     (jobs.forward_churn_panel, retention_sql.FORWARD_CHURN_PANEL),
+    (jobs.feature_adoption_churn, retention_sql.FEATURE_ADOPTION_CHURN),
+    (jobs.monthly_revenue_movements, retention_sql.MONTHLY_REVENUE_MOVEMENTS),
+    (jobs.model_auc_difference, metrics_sql.MODEL_AUC_DIFFERENCE),
     (jobs.apply_threshold, metrics_sql.APPLY_THRESHOLD),
     (jobs.roc_auc, metrics_sql.ROC_AUC),
     (jobs.accuracy, metrics_sql.ACCURACY),
