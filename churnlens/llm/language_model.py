@@ -12,6 +12,7 @@ filter is dealt into shards of bounded size, which are probed one after another.
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -76,8 +77,8 @@ class CountFilter:
     def __init__(self, blocks: int, shard_blocks: int, shards: list[Broadcast]):
         self.blocks, self.shard_blocks, self.shards = blocks, shard_blocks, shards
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The typical count of each key's level, 0 for keys without one."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's level, 0 for keys without one. Level n holds counts from 2 ** (n - 1) to 2 ** n - 1."""
         keys, place = np.unique(keys, return_inverse=True)
         levels, spread = np.zeros(len(keys), np.int64), mix(keys)
         blocks = block_of(spread, self.blocks)
@@ -86,7 +87,7 @@ class CountFilter:
             levels[own] = levels_in(shard.value, blocks[own] - i * self.shard_blocks, spread[own])
             if len(self.shards) > 1:  # only one shard is in memory at a time; the next use reads it from disk again
                 vars(shard).pop("_value", None)
-        return np.where(levels > 0, 0.75 * 2.0 ** levels - 0.5, 0.0)[place]
+        return levels[place]
 
 
 def levels_in(bits: np.ndarray, blocks: np.ndarray, spread: np.ndarray) -> np.ndarray:
@@ -162,6 +163,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def word_keys(tokens: list[bytes]) -> np.ndarray:
     """A 64-bit key for each word, the same in all tasks: Spark gives every Python worker one hash seed."""
+    if os.environ.get("PYTHONHASHSEED", "random") == "random":
+        raise RuntimeError("PYTHONHASHSEED must be one number for all workers, as Spark sets it by itself")
     return np.fromiter(map(hash, tokens), np.int64, len(tokens))
 
 
@@ -241,16 +244,18 @@ def score_texts(documents: DataFrame, training: DataFrame, frequent_words: int =
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         place, known = places.value.get, np.append(counts.value, 0)
-        chance = (known + 1) / 10 ** whole
+        chance, most = (known + 1) / 10 ** whole, 2.0 ** np.ceil(np.log2(known + 1)) - 1
 
         def part(tokens: list[bytes], starts: list[int]) -> pa.Array:
             line = np.fromiter(map(place, [END, *tokens], repeat(-1)), np.int64, len(tokens) + 1)
             keys = word_keys([END, *tokens])
             before, line = line[:-1], line[1:]
-            share, held = pairs.counts(pair_keys(keys[:-1], keys[1:])), known[before].astype(float)
+            # the least that a pair can count over the most that its first word can: such shares add up to 1 at most
+            level, held = pairs.levels(pair_keys(keys[:-1], keys[1:])), most[before]
+            share = np.where(level > 0, 2.0 ** (level - 1), 0.0)
             after_rare = np.flatnonzero((before < 0) & (share > 0))
             if len(after_rare):
-                held[after_rare] = pairs.counts(pair_keys(keys[after_rare], ALONE))
+                held[after_rare] = 2.0 ** pairs.levels(pair_keys(keys[after_rare], ALONE)) - 1
             share = np.minimum(1, share / np.maximum(held, 1))
             frequent, mixed = line >= 0, (1 - pair_share) * chance[line] + pair_share * share
             sums = [np.add.reduceat(x, starts) for x in (

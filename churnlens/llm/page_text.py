@@ -1,15 +1,17 @@
 """The main text of web pages, from flat text blocks.
 
 A page becomes a flat list of blocks. Each has its word count, the share of
-its words inside links, the same of its neighbours, and whether it stands in an
-article, in a menu, advert or the like, or elsewhere. A decision tree trained
-on a small labelled table tells text from the rest.
+its words inside links, the same of its neighbours, the length of the longest text
+in its section, and whether it stands in an article, in a menu, advert or the
+like, or elsewhere. A decision tree trained on a small labelled table tells text
+from the rest.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,14 +42,16 @@ ARTICLE = {"article", "main"}
 ASIDE = {"nav", "menu", "header", "footer", "aside", "form", "fieldset", "button", "select", "textarea", "dialog"}
 #: Words in a class, id or role that mark menus, notices, adverts, forms and comments.
 ASIDE_NAMES = {
-    "ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+    "ad", "ads", "adsbygoogle", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "disqus", "footer", "gdpr", "login", "masthead",
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 #: Of these, words that mark comments; articles among them are comments, too.
 COMMENT_NAMES = {"comment", "comments", "disqus", "replies"}
-#: Words that may stand beside those in one name, such as site-footer or widget-area.
-BESIDE_NAMES = {"site", "main", "list", "item", "items", "links", "buttons", "form", "area", "bar", "box", "posts", "section"}
+#: A word after one of these marks nothing, as in has-sidebar.
+WITHOUT_NAMES = {"has", "no", "with", "without", "hide", "hidden"}
+#: Elements that make a section of the page, and those that hold a paragraph.
+SECTIONS, PARAGRAPHS = {"body", "div", "section", "article", "main"}, {"p", "blockquote", "pre"}
 #: The place of text in an element that only its name marks as aside; an article in there is an article again.
 NAMED_ASIDE = 3
 #: An element of these kinds ends an open one of the same kind before it.
@@ -57,9 +61,14 @@ SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
 
 @lru_cache(10_000)
 def place_of_name(name: str) -> int | None:
-    """The place that a whole class name, id or role marks, if any: has-sidebar marks none, site-footer does."""
-    parts = set(re.findall(r"(?<![a-z0-9])[a-z]+", name))
-    if parts.isdisjoint(ASIDE_NAMES) or not parts <= ASIDE_NAMES | BESIDE_NAMES:
+    """The place that a class name, id or role marks, if any: sidebar-left marks one, has-sidebar does not.
+
+    Builders of pages call everything a widget, so that counts only as a whole name.
+    """
+    words = re.findall(r"[a-z0-9]+", name)
+    parts = {word for before, word in zip(["", *words], words)
+             if word in ASIDE_NAMES and before not in WITHOUT_NAMES and (word != "widget" or len(words) == 1)}
+    if not parts:
         return None
     return NAMED_ASIDE if parts.isdisjoint(COMMENT_NAMES) else 0
 
@@ -80,11 +89,11 @@ def place_of(tag: str, rest: str, outer: int) -> int:
     return outer
 
 
-def page_blocks(page: str) -> Iterator[tuple[str, int, int, float]]:
-    """(text, place, words, link density) of each block with text, in page order."""
-    opened: list[tuple[str, int]] = []
+def page_blocks(page: str) -> Iterator[tuple[str, int, int, float, bool, int]]:
+    """(text, place, words, link density, is a paragraph, section) of each block with text, in page order."""
+    opened: list[tuple[str, int, int]] = []
     held: list[str] = []
-    place, at, links, linked = 1, 0, 0, 0
+    place, at, links, linked, sections = 1, 0, 0, 0, 0
 
     def block():
         nonlocal linked
@@ -92,7 +101,9 @@ def page_blocks(page: str) -> Iterator[tuple[str, int, int, float]]:
         n, in_links = text.count(" ") + 1, linked
         held.clear()
         linked = 0
-        return [(text, 0 if place == NAMED_ASIDE else place, n, min(1.0, in_links / n))] if text and place >= 0 else []
+        inner, _, section = opened[-1] if opened else ("", place, 0)
+        return [(text, 0 if place == NAMED_ASIDE else place, n, min(1.0, in_links / n), inner in PARAGRAPHS, section)
+                ] if text and place >= 0 else []
 
     while match := PART.match(page, at):
         at = match.end()
@@ -135,7 +146,8 @@ def page_blocks(page: str) -> Iterator[tuple[str, int, int, float]]:
         if new != place:
             yield from block()
         if tag not in INLINE or new != place:
-            opened.append((tag, new))
+            sections += tag in SECTIONS
+            opened.append((tag, new, sections if tag in SECTIONS or not opened else opened[-1][2]))
             place = new
         if tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(page, at)
@@ -146,7 +158,7 @@ def page_blocks(page: str) -> Iterator[tuple[str, int, int, float]]:
 def train_block_tree(spark: SparkSession, examples: str = BLOCKS) -> tuple:
     """A decision tree over labelled blocks, as nested (feature, threshold, left, right) and 0/1 leaves."""
     rows = [line.split() for line in examples.strip().splitlines()]
-    names = [f"f{i}" for i in range(7)]
+    names = [f"f{i}" for i in range(9)]
     table = spark.createDataFrame([(float(r[0] == "text"), *map(float, r[1:])) for r in rows], ["label", *names])
     model = DecisionTreeClassifier(maxDepth=6, maxBins=64, seed=1).fit(
         VectorAssembler(inputCols=names, outputCol="features").transform(table))
@@ -177,9 +189,12 @@ def main_text(page: Column, tree: tuple) -> Column:
     def make():
         def one(page):
             blocks = list(page_blocks((page or b"").decode()))
-            sizes = [(0, 0.0), *((n, density) for _, _, n, density in blocks), (0, 0.0)]
-            kept = [text for i, (text, place, n, density) in enumerate(blocks)
-                    if is_text(tree, (place, n, density, *sizes[i], *sizes[i + 2]))]
+            sizes, longest = [(0, 0.0), *(block[2:4] for block in blocks), (0, 0.0)], defaultdict(int)
+            for _, _, n, density, _, section in blocks:
+                if density < 0.5:
+                    longest[section] = max(longest[section], n)
+            kept = [text for i, (text, place, n, density, paragraph, section) in enumerate(blocks)
+                    if is_text(tree, (place, n, density, *sizes[i], *sizes[i + 2], paragraph, longest[section]))]
             return ("\n".join(kept),)
         return one
 

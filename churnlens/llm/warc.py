@@ -34,6 +34,15 @@ def sha1_base32(payload: Column) -> Column:
     return per_text(make, StructType([StructField("digest", StringType())]), payload)["digest"]
 
 
+#: The profile of revisits that share their payload with another record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
+def written_at() -> Column:
+    """The time of writing in UTC, one for all records of a query."""
+    return F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
 def header(fields: list[tuple[str, Column]]) -> Column:
     """A WARC header block with its closing empty line; fields with a null value are left out."""
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields]
@@ -57,6 +66,7 @@ def write_archive(records: DataFrame, folder: str, file_records: int = 1_000) ->
     records.select("header", "digest").write.parquet(f"{folder}/headers")
     once = records.groupBy("digest").agg(F.first("payload").alias("payload"))
     block = header([("WARC-Type", F.lit("resource")), ("WARC-Record-ID", F.concat(F.lit("<urn:sha256:"), "digest", F.lit(">"))),
+                    ("WARC-Date", written_at()),
                     ("WARC-Block-Digest", F.concat(F.lit("sha256:"), "digest")), ("Content-Length", F.octet_length("payload"))])
     whole = F.concat(block.cast("binary"), F.col("payload")).cast("string")
     (once.select(whole.alias("value")).write.option("lineSep", BREAK).option("maxRecordsPerFile", file_records)
@@ -120,6 +130,7 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     block = header([
         ("WARC-Type", F.when(revisits, "revisit").otherwise("response")), ("WARC-Record-ID", record_id(F.col("page_id"))),
+        ("WARC-Date", written_at()), ("WARC-Profile", F.when(revisits, SAME_PAYLOAD)),
         ("WARC-Target-URI", url), ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
         ("WARC-Refers-To", F.when(revisits, record_id(F.col("last_id")))), ("Content-Length", size)])
     # a left join, so that payloads stay where they are when only headers or only payloads are wanted

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -44,6 +45,14 @@ def test_pairs_of_rare_words_count_like_those_of_frequent_ones(spark):
     assert np.allclose(few, many, rtol=0.05)
 
 
+def test_chances_of_all_texts_add_up_to_one_at_most(spark):
+    training = documents(spark, ["a b a c a b a c", "a a a", "c b", None])
+    texts = [" ".join(words) for n in range(7) for words in product("abc", repeat=n)]
+    for frequent in (1, 100):
+        rows = score_texts(documents(spark, texts), training, frequent_words=frequent).collect()
+        assert 0.4 < sum(10 ** row["score"] for row in rows) <= 1
+
+
 def test_without_training_or_documents(spark):
     table = documents(spark, ["one two", None])
     assert [r["n_known"] for r in score_texts(table, table.limit(0)).collect()] == [0, 0]
@@ -55,11 +64,11 @@ def test_filter_gives_quantised_counts(spark):
     keys = np.unique(rng.integers(0, 2 ** 62, 30_000))
     n = np.minimum(rng.zipf(1.7, len(keys)), 10 ** 9)
     pairs = spark.createDataFrame(list(zip(keys.tolist(), n.tolist())), "pair long, n long")
-    held = build_filter(pairs, 12, 64).counts(keys)
-    expected = np.array([0.75 * 2.0 ** quantised(int(x)) - 0.5 for x in n])
+    held = build_filter(pairs, 12, 64).levels(keys)
+    expected = np.array([quantised(int(x)) for x in n])
     assert (held >= expected).all() and (held == expected).mean() > 0.97
-    unseen = build_filter(pairs, 12, 64).counts(rng.integers(2 ** 62, 2 ** 63, 30_000))
+    unseen = build_filter(pairs, 12, 64).levels(rng.integers(2 ** 62, 2 ** 63, 30_000))
     assert (unseen > 0).mean() < 0.03
     sharded = build_filter(pairs, 12, 0.02)
-    assert len(sharded.shards) > 1 and (sharded.counts(keys) == held).all()
-    assert build_filter(pairs.where(F.lit(False)), 12, 64).counts(keys).sum() == 0
+    assert len(sharded.shards) > 1 and (sharded.levels(keys) == held).all()
+    assert build_filter(pairs.where(F.lit(False)), 12, 64).levels(keys).sum() == 0

@@ -20,6 +20,14 @@ PAGES = [
       for name in ("content has-sidebar", "no-sidebar", "elementor-widget", "widget")),
     (f"<body><div class='has-sidebar'><h2>Heading</h2><p>{LONG}</p><p>{LONG}</p></div><div class='site-footer'><p>{LONG}</p></div>"
      f"<div class='comment-list'><article><p>{LONG}</p></article></div></body>", f"Heading\n{LONG}\n{LONG}"),
+    *((f"{start}<p>Yes, it works.</p>{end}", "Yes, it works.") for start, end in (
+        ("", ""), ("<body><nav><a href=x>Home</a></nav><div>", "</div></body>"), ("<ul><li><a href=x>One</a><li><a href=y>Two</a></ul>", ""))),
+    *((f"<body><{box}><h2>Talk</h2><p>{LONG}</p><p>“No.”</p><p>“Why not?”</p><ul><li>salt</li><li>two eggs</li></ul>"
+       f"<table><tr><td>1</td><td>one cup</td></tr></table><p>{LONG}</p></{box}></body>",
+       f"Talk\n{LONG}\n“No.”\n“Why not?”\nsalt\ntwo eggs\n1\none cup\n{LONG}") for box in ("div", "article")),
+    *((f"<body><div><p>{LONG}</p></div><div class='{name}'><p>{LONG}</p><p>{LONG}</p></div></body>", LONG)
+      for name in ("adsbygoogle", "advertisement-wrapper", "related-articles", "user-comments", "comment-body", "ad-container",
+                   "primary-menu", "sidebar-left")),
     ("<article>" + f"<p>{LONG}</p>" * 3_000 + "</article>", "\n".join([LONG] * 3_000)),
 ]
 

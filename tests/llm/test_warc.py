@@ -1,5 +1,6 @@
 import base64
 import hashlib
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -25,6 +26,16 @@ def test_pages_are_found_again(spark, least):
                                    "revisit" if revisit else "response", last if revisit else None)
 
 
+def test_headers_hold_the_required_fields(spark):
+    table = spark.createDataFrame([(1, "http://made.example/", "same"), (2, None, "same")], "page_id long, url string, html string")
+    for row in page_records(table).collect():
+        first, *lines = row["header"].removesuffix("\r\n\r\n").split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert first == "WARC/1.1" and {"WARC-Record-ID", "WARC-Type", "WARC-Date", "Content-Length"} <= set(fields)
+        assert abs(datetime.now(timezone.utc) - datetime.fromisoformat(fields["WARC-Date"])) < timedelta(minutes=5)
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+
+
 def test_records_come_back_byte_by_byte(spark):
     rows = [("WARC/1.0\r\nA: 1\r\n\r\n", b"\x00\xff\r\n\r\n"), ("odd header", b""), ("odd header", None), ("é", b"\x00\xff\r\n\r\n"), ("e", b"WARC/1.1")]
     folder = scratch_path(spark, "test-archive")
