@@ -16,7 +16,7 @@ from churnlens.operators import calibration, clean, drift
 from churnlens.operators import features as feat
 from churnlens.operators import metrics, models, prepare, profile, retention
 from churnlens.operators import timeline as tl
-from churnlens.plans import backtest, cleaning, stages, training
+from churnlens.plans import backtest, cleaning, stages, training, tuning
 from churnlens.session import scratch_path, store_table
 from churnlens.sources import csv, layers
 from churnlens.sources.tables import load_parsed, read_raw, read_table
@@ -438,6 +438,10 @@ def train_and_compare(spark: SparkSession, root: str) -> DataFrame:
     return training.train_stage(spark, feature_table(spark, root), scratch_path(spark, "training"))
 
 
+def tune_models(spark: SparkSession, root: str) -> DataFrame:
+    return tuning.tune_models(feature_table(spark, root))
+
+
 # ----------------------------------------------------------------- staged runs
 
 def run_all_stages(spark: SparkSession, root: str) -> DataFrame:
