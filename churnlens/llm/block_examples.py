@@ -12,6 +12,14 @@ text 2   9 1.0   70 0.0   50 0.0   0  70
 text 2   3 1.0    2 1.0    2 1.0   0   0
 text 2  35 0.3   20 0.1   60 0.0   1  60
 text 2   7 0.0    5 1.0    0 0.0   1   7
+text 2   3 0.0    0 0.0    0 0.0   1   3
+text 2   6 0.0    4 0.0    0 0.0   1   6
+text 2   5 0.0    5 0.0    3 0.0   1   5
+text 2   1 0.0    1 0.0    1 0.0   0   1
+text 2   2 0.0    3 1.0    1 1.0   0   2
+text 2   4 1.0    1 1.0    2 1.0   0   0
+text 2   8 0.9    9 0.0    5 0.0   1   9
+text 2   3 0.0    2 0.0    6 1.0   0  30
 text 1  90 0.0   70 0.0   80 0.0   1  90
 text 1  45 0.1    6 0.0   60 0.0   1  60
 text 1  30 0.0    3 1.0   55 0.1   1  55
@@ -66,4 +74,10 @@ rest 1   3 1.0    2 1.0    3 1.0   0  70
 rest 1   2 1.0   40 0.0    2 1.0   0  40
 rest 1   5 1.0    0 0.0    3 1.0   1   0
 rest 0   3 0.0    0 0.0    0 0.0   1   3
+rest 0   6 0.0    4 0.0    0 0.0   1   6
+rest 0   5 0.0    5 0.0    3 0.0   1   5
+rest 0   1 0.0    1 0.0    1 0.0   0   1
+rest 0   2 0.0    3 1.0    1 1.0   0   2
+rest 0   3 0.0    2 0.0    6 0.0   0  30
+rest 0   4 0.0   20 0.0   20 0.0   0  80
 """

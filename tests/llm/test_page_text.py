@@ -1,7 +1,9 @@
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.llm.page_text import main_text, train_block_tree
+from churnlens.llm.page_text import is_text, main_text, train_block_tree
 
 LONG = "A made up sentence that goes on for long enough to look like the body of a page and not like a menu at all."
 
@@ -37,6 +39,13 @@ def tree(spark):
     return train_block_tree(spark)
 
 
+def test_articles_are_text_and_menus_are_not(tree):
+    sizes = [(0, 0.0), *product((1, 3, 6, 12, 40, 200), (0.0, 0.3, 0.6, 1.0))]
+    for own, before, after, paragraph, longest in product(sizes[1:], sizes, sizes, (0, 1), (0, 5, 60)):
+        assert is_text(tree, (2, *own, *before, *after, paragraph, longest))
+        assert not is_text(tree, (0, *own, *before, *after, paragraph, longest))
+
+
 def test_main_text_of_made_pages(spark, tree):
     table = spark.createDataFrame([(i, h, "own") for i, (h, _) in enumerate(PAGES)], "page_id long, html string, text string")
     found = table.select("page_id", main_text(F.col("html"), tree).alias("main")).orderBy("page_id").collect()
