@@ -10,6 +10,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Whether Spark deletes a query's shuffle files when the query ends, not when its driver next collects garbage.
+FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def make_session(app: str = "churnlens", master: str | None = None,
@@ -80,7 +82,14 @@ def store_table(df, name: str):
     """Write ``df`` as Parquet under the shared checkpoint folder and read it
     back: a stage boundary that cuts lineage (lost executors recompute from
     the stored rows, not from the raw inputs) and lets several later plans
-    share one computation."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    share one computation. The shuffle files behind ``df`` are freed once its
+    rows are stored; a plan that still wants them computes them again."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES_CONF, "false")
+    spark.conf.set(FREE_SHUFFLES_CONF, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES_CONF, before)
+    return spark.read.parquet(path)
