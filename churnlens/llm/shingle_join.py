@@ -9,6 +9,8 @@ long ones where frequent shingles would bring many partners that fail.
 Dense groups do not give all their pairs. Documents are first linked to one of
 those with the same prefix shingle; only pairs that are still in different
 groups, and that bounds on their sizes and bit vectors leave open, are joined.
+A second bit vector, which grows with the document, then settles most pairs of
+long documents before any whole set is fetched.
 """
 
 from __future__ import annotations
@@ -36,8 +38,8 @@ COUNTERS, SLICES = 22, 64
 FAN = 64
 #: Most shingles by which a prefix is made longer, and joined rows that cost as much as one comparison of two documents.
 LONGER, COMPARISON = 8, 16
-#: 64-bit words in a document's bit vector.
-VECTOR = 8
+#: 64-bit words in a document's short bit vector, and least bits for each shingle in its long one.
+VECTOR, SPREAD = 8, 2
 #: Places of the filters, as bits of a hash.
 FILTER = 26
 #: Rounds in which documents are linked to one document for each prefix shingle.
@@ -163,8 +165,24 @@ def adaptive_prefix(found: np.ndarray, levels: np.ndarray, partners: np.ndarray,
     return found[order[:short + best]], best
 
 
+def parity(found: np.ndarray, places: int) -> np.ndarray:
+    """A bit vector, as bytes, of the places on which an odd number of shingles falls; ``places`` is a power of two."""
+    return np.packbits(np.bincount((found & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1)
+
+
+def long_parity(found: np.ndarray) -> bytes:
+    return parity(found, max(64 * VECTOR, 1 << (SPREAD * len(found)).bit_length())).tobytes()
+
+
+def bits_apart(a: bytes, b: bytes) -> int:
+    """In how many places two bit vectors differ; the longer one is first folded to the length of the other."""
+    size = min(len(a), len(b))
+    x, y = (np.bitwise_xor.reduce(np.frombuffer(v, np.uint64).reshape(-1, size // 8), axis=0) for v in (a, b))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def with_prefixes(documents: DataFrame, similarity: int) -> DataFrame:
-    """Each document's number of shingles, the key of their set, its prefix and its bit vector."""
+    """Each document's number of shingles, the key of their set, its prefix and its bit vectors."""
     counts = shingle_counts(documents)
     levels = np.round(4 * np.log2(counts + 1)).astype(np.uint8)
     partners = np.maximum(2 ** (np.arange(256) / 4) - 1 - counts.mean(), 0)  # what a counter holds beyond chance
@@ -172,12 +190,11 @@ def with_prefixes(documents: DataFrame, similarity: int) -> DataFrame:
 
     def make(sets: list[np.ndarray]) -> list[pa.Array]:
         found = [adaptive_prefix(x, shared.value, partners, similarity) if len(x) else (x, 0) for x in sets]
-        odd = [np.packbits(np.bincount((x & np.uint64(64 * VECTOR - 1)).astype(np.int64), minlength=64 * VECTOR) & 1) for x in sets]
         return [pa.array([set_key(x) for x in sets]), pa.array([len(x) for x in sets], pa.int64()),
                 pa.array([least for _, least in found], pa.int32()), lists([prefix for prefix, _ in found]),
-                lists([bits.view(np.uint64) for bits in odd])]
+                lists([parity(x, 64 * VECTOR).view(np.uint64) for x in sets]), pa.array(map(long_parity, sets), pa.binary())]
 
-    return per_set(documents, "key binary, n_shingles long, least int, prefix array<long>, bits array<long>", make)
+    return per_set(documents, "key binary, n_shingles long, least int, prefix array<long>, bits array<long>, long_bits binary", make)
 
 
 def place_filter(rows: DataFrame, place: Column) -> np.ndarray:
@@ -239,11 +256,25 @@ def may_link(similarity: int) -> Column:
     return (100 * F.least(a, b) >= similarity * F.greatest(a, b)) & (apart * (100 + similarity) <= (a + b) * (100 - similarity))
 
 
-def verified(pairs: DataFrame, documents: DataFrame, keys: DataFrame, similarity: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose whole sets are similar enough. ``keys`` holds the key of each set's id."""
-    pairs = store_table(pairs, "shingle-pairs")
+def left_open(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` that the long bit vectors of their sets allow to be similar enough."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = np.array([bits_apart(a.as_py(), b.as_py()) for a, b in zip(batch["of_a"], batch["of_b"])], np.int64)
+            kept = pa.array(apart * (100 + similarity) <= batch["size"].to_numpy() * (100 - similarity))
+            yield batch.select(["a", "b"]).filter(kept)
+
+    vectors = sets.select("id", "n_shingles", "long_bits")
+    both = pairs.join(vectors.toDF("a", "n_a", "of_a"), "a").join(vectors.toDF("b", "n_b", "of_b"), "b")
+    return both.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("size"), "of_a", "of_b").mapInArrow(keep, "a long, b long")
+
+
+def verified(pairs: DataFrame, documents: DataFrame, known: DataFrame, similarity: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose whole sets are similar enough. ``known`` holds each set's id, key and vectors."""
+    pairs = store_table(left_open(pairs, known, similarity), "shingle-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = store_table(whole_sets(documents, keys.join(ids, "id")), "whole-shingle-sets")
+    sets = store_table(whole_sets(documents, known.select("id", "key").join(ids, "id")), "whole-shingle-sets")
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b").withColumn(
         "same", F.size(F.array_intersect("of_a", "of_b")))
     return both.where(100 * F.col("same") >= similarity * (F.size("of_a") + F.size("of_b") - F.col("same"))).select("a", "b")
@@ -329,7 +360,7 @@ def similar_texts(documents: DataFrame, similarity: int = 80) -> DataFrame:
                        .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
     facts = sets.select("id", "n_shingles", "least", *(F.col("bits")[i].alias(f"bits{i}") for i in range(VECTOR)))
     shared = store_table(repeated_tokens(sets).join(facts, "id"), "shared-shingles")
-    links = linked_sets(shared, lambda pairs: verified(pairs, documents, sets.select("id", "key"), similarity), similarity)
+    links = linked_sets(shared, lambda pairs: verified(pairs, documents, sets, similarity), similarity)
     groups = components(contracted(links)).withColumnRenamed("node", "id")
     of_key = store_table(sets.select("id", "key").join(groups, "id", "left").select(
         "key", F.coalesce("component", "id").alias("component")), "shingle-groups")
