@@ -16,7 +16,7 @@ from churnlens.operators import calibration, clean, drift
 from churnlens.operators import features as feat
 from churnlens.operators import metrics, models, prepare, profile, retention
 from churnlens.operators import timeline as tl
-from churnlens.plans import backtest, cleaning, stages, training, tuning
+from churnlens.plans import backtest, cleaning, forecast, stages, training, tuning
 from churnlens.session import scratch_path, store_table
 from churnlens.sources import csv, layers
 from churnlens.sources.tables import load_parsed, read_raw, read_table
@@ -180,6 +180,17 @@ def churn_backtest(spark: SparkSession, root: str) -> DataFrame:
     return backtest.churn_backtest(forward_churn_panel(spark, root), scratch_path(spark, "backtest"))
 
 
+def churn_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every current customer's chance to cancel within 90 days; the fitted forest is saved under the checkpoint folder."""
+    panel = retention.forward_churn_panel(_tables(spark, root), (*retention.QUARTERS, REPORT_AS_OF))
+    return forecast.churn_forecast(panel, REPORT_AS_OF, scratch_path(spark, "forecast"))
+
+
+def churn_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How much worse churn in the latest quarter is foreseen without each input, and without each source of inputs."""
+    return forecast.churn_drivers(forward_churn_panel(spark, root), retention.QUARTERS[-1])
+
+
 # ----------------------------------------------------------------- evaluation
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:

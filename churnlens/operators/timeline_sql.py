@@ -133,3 +133,13 @@ SELECT dimension, segment, count(*) AS accounts, count(*) FILTER (WHERE label =
        count(*) FILTER (WHERE label = 1) / count(*) AS churn_rate
 FROM each GROUP BY ALL
 """
+
+# gaps of more than 30 days after a use; the last one lasts until the latest row of all
+USAGE_SILENCES = """
+WITH uses AS (
+  SELECT DISTINCT s.account_id, u.logged_at AS last_use
+  FROM feature_usage u JOIN subscriptions s USING (subscription_id) WHERE s.account_id IS NOT NULL),
+gaps AS (SELECT *, lead(last_use) OVER (PARTITION BY account_id ORDER BY last_use) AS resumed_at FROM uses)
+SELECT account_id, last_use, resumed_at FROM gaps
+WHERE coalesce(resumed_at, (SELECT max(logged_at) FROM feature_usage)) > last_use + INTERVAL 30 DAY
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import metrics
 from churnlens.operators import timeline as tl
 from churnlens.sources.tables import DATE_COLUMNS, parse_columns
-from churnlens.streaming import account_state, score_monitor
+from churnlens.streaming import account_state, score_monitor, silent_accounts
 from churnlens.streaming.account_state import StreamLocations
 from tests.compare import rows_of_spark
 
@@ -111,3 +111,20 @@ def test_score_monitor_counts_repeats_once_per_row(spark, tmp_path):
     _same(got, want)
     r1 = got.where(F.col("run_id") == 1).first()
     assert (r1["rows"], r1["positives"], r1["negatives"]) == (5, 3, 2)
+
+
+def test_late_uses_change_reported_silences(spark, tmp_path):
+    land, where = str(tmp_path / "usage"), StreamLocations(str(tmp_path / "job"))
+    subs = spark.createDataFrame([("s1", "A", None, None), ("s2", "B", None, None), ("s3", None, None, None)], SUBS)
+    day = lambda n: T0 + dt.timedelta(days=n)
+    use = lambda sub, n: ("u", sub, None, "reports", 1, 10, 0, False, day(n))
+    steps = [([use("s1", 0), use("s1", 100), use("s2", 90)], {("A", day(0), day(100))}),
+             ([use("s1", 30), use("s1", 0)], {("A", day(30), day(100))}),  # exactly 30 days are no silence
+             ([use("s1", 65), use("s3", 121)], {("A", day(30), day(65)), ("A", day(65), day(100)), ("B", day(90), None)}),
+             ([use("s1", 45), use("s1", 80), use("s2", 121)], {("B", day(90), day(121))})]
+    stream = None
+    for rows, want in steps:
+        _land(spark, rows, USAGE, land)
+        stream = stream or spark.readStream.schema(USAGE).parquet(land)
+        silent_accounts.update_silent_accounts(stream, subs, where)
+        assert set(map(tuple, silent_accounts.silent_accounts_view(spark, where).collect())) == want
