@@ -1,7 +1,7 @@
 """A content-addressed archive of WARC records.
 
 Payload bytes are stored once for each SHA-256 digest, as ``resource`` records
-in gzipped WARC files. The exact header of every original record is stored in a table
+in WARC files with a gzip member for each record. The exact header of every original record is stored in a table
 of its own with the digest of its payload. Reading verifies each digest, and a
 join gives the original records back.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +24,10 @@ from churnlens.llm.text import per_text
 LINE = "\r\n"
 #: Ends the header of a record with its second half, and every record.
 BREAK = LINE * 2
+#: A gzip member without content, which ends every file.
+NOTHING = gzip.compress(b"", mtime=0)
+#: Compressed bytes that are read at once, and payload bytes after which read records are handed on.
+STEP, TOGETHER = 1 << 16, 1 << 24
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -55,11 +60,12 @@ def header_field(block: Column, name: str) -> Column:
     return F.when(found != "", found)
 
 
-def write_archive(records: DataFrame, folder: str, file_records: int = 1_000) -> None:
+def write_archive(records: DataFrame, folder: str, file_mb: float = 32) -> None:
     """Store ``header`` (string) and ``payload`` (binary, null: empty) of every record under ``folder``.
 
     ``folder`` must not exist yet. Equal payloads are stored once, however
-    many records share them, with at most ``file_records`` in a file.
+    many records share them. A file ends with the record that takes it to
+    ``file_mb`` megabytes, compressed; tasks hold one file at a time.
     """
     payload = F.coalesce("payload", F.lit(b""))
     records = records.select("header", F.sha2(payload, 256).alias("digest"), payload.alias("payload"))
@@ -68,13 +74,51 @@ def write_archive(records: DataFrame, folder: str, file_records: int = 1_000) ->
     block = header([("WARC-Type", F.lit("resource")), ("WARC-Record-ID", F.concat(F.lit("<urn:sha256:"), "digest", F.lit(">"))),
                     ("WARC-Date", written_at()),
                     ("WARC-Block-Digest", F.concat(F.lit("sha256:"), "digest")), ("Content-Length", F.octet_length("payload"))])
-    whole = F.concat(block.cast("binary"), F.col("payload")).cast("string")
-    (once.select(whole.alias("value")).write.option("lineSep", BREAK).option("maxRecordsPerFile", file_records)
-     .option("compression", "gzip").text(f"{folder}/payloads"))
+
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = bytearray()
+        for batch in batches:
+            for head, body in zip(batch["head"], batch["payload"]):
+                held += gzip.compress(b"".join((head.as_py(), body.as_py(), BREAK.encode())), 6, mtime=0)
+                if len(held) >= file_mb * 1_000_000:
+                    yield pa.RecordBatch.from_arrays([pa.array([bytes(held)])], ["content"])
+                    held = bytearray()
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([bytes(held)])], ["content"])
+
+    whole = once.select(block.cast("binary").alias("head"), "payload").mapInArrow(files, "content binary")
+    # the text writer puts each value's bytes into a file of its own, followed by the separator
+    (whole.select(F.col("content").cast("string").alias("value")).write.option("maxRecordsPerFile", 1)
+     .option("encoding", "ISO-8859-1").option("lineSep", NOTHING.decode("latin-1")).text(f"{folder}/payloads"))
+    name_files(records.sparkSession, f"{folder}/payloads")
+
+
+def name_files(spark: SparkSession, folder: str) -> None:
+    """Give the files just written to ``folder`` the ending by which web archives are known."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    system = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for file in system.listStatus(path(folder)):
+        name = file.getPath().getName()
+        if name.endswith(".txt"):
+            system.rename(file.getPath(), path(folder, name.removesuffix(".txt") + ".warc.gz"))
+
+
+def members(content: bytes) -> Iterator[bytes]:
+    """What each gzip member of a file holds, one at a time."""
+    view, at = memoryview(content), 0
+    while at < len(view):
+        reader, parts = zlib.decompressobj(wbits=31), []
+        while not reader.eof:
+            if at == len(view):
+                raise ValueError("the archive file ends inside a record")
+            step = view[at:at + STEP]
+            parts.append(reader.decompress(step))
+            at += len(step) - len(reader.unused_data)
+        yield b"".join(parts)
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields and block of each record of a WARC file."""
+    """The header fields and block of each record in uncompressed WARC content."""
     at = 0
     while at < len(content):
         end = content.index(b"\r\n\r\n", at)
@@ -89,15 +133,23 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """``digest`` and ``payload`` of everything stored in an archive; a payload that fails its digest is an error."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
             for content in batch["content"]:
-                found = [(f["WARC-Block-Digest"].removeprefix("sha256:"), block) for f, block in warc_records(gzip.decompress(content.as_py()))]
-                for digest, block in found:
+                for fields, block in (record for member in members(content.as_py()) for record in warc_records(member)):
+                    digest = fields["WARC-Block-Digest"].removeprefix("sha256:")
                     if hashlib.sha256(block).hexdigest() != digest:
                         raise ValueError(f"the payload stored as {digest} has other bytes")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([d for d, _ in found], pa.string()), pa.array([b for _, b in found], pa.binary())],
-                    ["digest", "payload"])
+                    found.append((digest, block))
+                    size += len(block)
+                    if size >= TOGETHER:
+                        yield rows(found)
+                        found, size = [], 0
+        yield rows(found)
+
+    def rows(found: list[tuple[str, bytes]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([d for d, _ in found], pa.string()), pa.array([b for _, b in found], pa.binary())], ["digest", "payload"])
 
     files = spark.read.format("binaryFile").load(f"{folder}/payloads").select("content")
     return files.mapInArrow(read, "digest string, payload binary")

@@ -1,10 +1,12 @@
 import base64
+import gzip
 import hashlib
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from churnlens.llm.warc import page_index, page_records, read_archive, write_archive
+from churnlens.llm.warc import members, page_index, page_records, read_archive, write_archive
 from churnlens.session import scratch_path
 from tests.llm.made_texts import odd_texts
 
@@ -15,7 +17,7 @@ def test_pages_are_found_again(spark, least):
     rows = [(i, f"http://made.example/{i}\r\nx: y" if i % 3 else None, h) for i, h in enumerate(html)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
     folder = scratch_path(spark, "test-archive")
-    write_archive(page_records(table, least), folder, file_records=3)
+    write_archive(page_records(table, least), folder, file_mb=0.001)
     found = {r["page_id"]: r for r in page_index(spark, folder).collect()}
     assert len(found) == len(rows)
     for i, _, h in rows:
@@ -44,6 +46,20 @@ def test_records_come_back_byte_by_byte(spark):
     assert found == sorted((h, p or b"") for h, p in rows)
 
 
+def test_files_are_bounded_and_hold_a_member_for_each_record(spark):
+    made = random.Random(4)
+    payloads = [made.randbytes(3_000_000) for _ in range(4)] + [made.randbytes(100) for _ in range(50)]
+    folder = scratch_path(spark, "test-archive")
+    table = spark.createDataFrame([(str(i), p) for i, p in enumerate(payloads)], "header string, payload binary")
+    write_archive(table, folder, file_mb=1)
+    files = [bytes(r["content"]) for r in spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(f"{folder}/payloads").collect()]
+    assert len(files) >= 4 and max(map(len, files)) < 4_100_000
+    held = [m for content in files for m in members(content)]
+    assert sum(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in held) == 54 and held.count(b"") == len(files)
+    assert sum(gzip.decompress(content).count(b"WARC-Type: resource") for content in files) == 54
+    assert {int(r["header"]): bytes(r["payload"]) for r in read_archive(spark, folder).collect()} == dict(enumerate(payloads))
+
+
 def test_a_changed_payload_is_an_error(spark):
     folder = scratch_path(spark, "test-archive")
     bad = "WARC/1.1\r\nWARC-Block-Digest: sha256:00\r\nContent-Length: 3\r\n\r\nabc"  # deliberately wrong digest
