@@ -12,8 +12,9 @@ are compared exactly.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -91,7 +92,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
 
     Windows are broadcast in blocks of at most ``block_windows``, which bounds
     each worker's index however large the benchmark is; every block meets all
-    documents. Null and empty texts have no words. Repeated documents each
+    documents. With several blocks the documents are stored once, and of each
+    further block only its hits.
+    Null and empty texts have no words. Repeated documents each
     get their own result, copies of items count under each of their ids, and
     items with a null id hit words without adding an id, and items without
     words are left out. An input column named
@@ -99,14 +102,21 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     windows = store_table(item_windows(benchmark, window), "item-windows")
     blocks = -(-windows.count() // block_windows) or 1
-    names = [f"_found_{i}" for i in range(blocks)]
-    for i, name in enumerate(names):
-        part = windows if blocks == 1 else windows.where(
-            F.pmod(F.xxhash64("window"), F.lit(blocks)) == i)
-        documents = find_windows(documents, part.collect(), name)
-        if blocks > 1:
-            documents = store_table(documents, "scanned-documents")
-    both = {f: F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(n)[f] for n in names)))))
-            if blocks > 1 else F.col(names[0])[f] for f in ("hit_words", "item_ids")}
-    return documents.withColumn("found", F.struct(
-        F.col(names[0])["n_words"].alias("n_words"), *(c.alias(f) for f, c in both.items()))).drop(*names)
+    if blocks == 1:
+        return find_windows(documents, windows.collect(), "found")
+
+    def block(i: int) -> list:
+        return windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == i).collect()
+
+    numbered = documents.withColumn("_row", F.monotonically_increasing_id())
+    rows = store_table(find_windows(numbered, block(0), "found"), "scanned-documents")
+    hits = [store_table(find_windows(rows.select("_row", "text"), block(i), "hits").where("size(hits.hit_words) > 0")
+                        .select("_row", "hits"), "window-hits") for i in range(1, blocks)]
+    more = reduce(DataFrame.union, hits).groupBy("_row").agg(F.collect_list("hits").alias("_more"))
+
+    def merged(field: str) -> Column:
+        others = F.flatten(F.coalesce(F.col("_more")[field], F.array()))
+        return F.array_sort(F.array_distinct(F.concat(F.col("found")[field], others))).alias(field)
+
+    return rows.join(more, "_row", "left").withColumn("found", F.struct(
+        F.col("found.n_words").alias("n_words"), merged("hit_words"), merged("item_ids"))).drop("_row", "_more")
