@@ -6,6 +6,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -78,18 +80,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside free their shuffle files when they end; a plan that still wants them computes them again."""
+    before = spark.conf.get(FREE_SHUFFLES_CONF, "false")
+    spark.conf.set(FREE_SHUFFLES_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES_CONF, before)
+
+
 def store_table(df, name: str):
     """Write ``df`` as Parquet under the shared checkpoint folder and read it
     back: a stage boundary that cuts lineage (lost executors recompute from
     the stored rows, not from the raw inputs) and lets several later plans
     share one computation. The shuffle files behind ``df`` are freed once its
-    rows are stored; a plan that still wants them computes them again."""
+    rows are stored."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    before = spark.conf.get(FREE_SHUFFLES_CONF, "false")
-    spark.conf.set(FREE_SHUFFLES_CONF, "true")
-    try:
+    with freeing_shuffles(spark):
         df.write.mode("overwrite").parquet(path)
-    finally:
-        spark.conf.set(FREE_SHUFFLES_CONF, before)
     return spark.read.parquet(path)
