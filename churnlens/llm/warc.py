@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from churnlens.llm.text import per_text
+from churnlens.session import freeing_shuffles
 
 LINE = "\r\n"
 #: Ends the header of a record with its second half, and every record.
@@ -69,7 +70,9 @@ def write_archive(records: DataFrame, folder: str, file_mb: float = 32) -> None:
     """
     payload = F.coalesce("payload", F.lit(b""))
     records = records.select("header", F.sha2(payload, 256).alias("digest"), payload.alias("payload"))
-    records.select("header", "digest").write.parquet(f"{folder}/headers")
+    spark = records.sparkSession
+    with freeing_shuffles(spark):
+        records.select("header", "digest").write.parquet(f"{folder}/headers")
     once = records.groupBy("digest").agg(F.first("payload").alias("payload"))
     block = header([("WARC-Type", F.lit("resource")), ("WARC-Record-ID", F.concat(F.lit("<urn:sha256:"), "digest", F.lit(">"))),
                     ("WARC-Date", written_at()),
@@ -88,9 +91,10 @@ def write_archive(records: DataFrame, folder: str, file_mb: float = 32) -> None:
 
     whole = once.select(block.cast("binary").alias("head"), "payload").mapInArrow(files, "content binary")
     # the text writer puts each value's bytes into a file of its own, followed by the separator
-    (whole.select(F.col("content").cast("string").alias("value")).write.option("maxRecordsPerFile", 1)
-     .option("encoding", "ISO-8859-1").option("lineSep", NOTHING.decode("latin-1")).text(f"{folder}/payloads"))
-    name_files(records.sparkSession, f"{folder}/payloads")
+    with freeing_shuffles(spark):
+        (whole.select(F.col("content").cast("string").alias("value")).write.option("maxRecordsPerFile", 1)
+         .option("encoding", "ISO-8859-1").option("lineSep", NOTHING.decode("latin-1")).text(f"{folder}/payloads"))
+    name_files(spark, f"{folder}/payloads")
 
 
 def name_files(spark: SparkSession, folder: str) -> None:
