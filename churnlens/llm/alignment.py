@@ -257,7 +257,8 @@ def groups_of_runs(runs: DataFrame) -> int:
 
 
 def in_group(groups: int):
-    return F.pmod(F.xxhash64("run"), F.lit(groups)).alias("group")
+    """A run's group. An int like the groups of the counts: equal numbers of two types go to different partitions."""
+    return F.pmod(F.xxhash64("run"), F.lit(groups)).cast("int").alias("group")
 
 
 def carry_back(counts: pa.Table, runs: pa.Table) -> pa.Table:

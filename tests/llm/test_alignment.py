@@ -105,3 +105,15 @@ def test_null_and_repeated_ids_and_no_rows(spark, files):
     found = add_support(align(table, *files))
     assert sorted((r.doc_id or 0, r.n_a, r.count_sum) for r in found.collect()) == [(0, 0, 0), (0, 2, 4), (3, 1, 3), (3, 1, 3)]
     assert add_support(align(table.limit(0), *files)).collect() == []
+
+
+def test_counts_reach_every_text_when_parts_stay_apart(spark, files):
+    texts = [prose(i, 20) for i in range(60)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # small tables would otherwise end up in one partition
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = add_support(align(documents(spark, texts).repartition(5), *files)).toPandas().set_index("doc_id")
+    finally:
+        spark.conf.set(setting, before)
+    assert [(found.loc[i].n_best, found.loc[i].count_sum) for i in range(60)] == [w[5:] for w in plain_alignment(texts)]
