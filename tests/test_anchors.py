@@ -1,3 +1,6 @@
+import re
+
+from churnlens.operators.retention import revenue_at_risk
 from churnlens.operators.timeline import join_anchors, known_account_anchors
 
 
@@ -8,3 +11,13 @@ def test_anchors_are_never_broadcast(spark):
     for joined in (join_anchors(facts, anchors, "fact_id"), facts.join(known_account_anchors(anchors), "account_id")):
         assert sorted((r.fact_id, r.ref_date.month) for r in joined.collect()) == [("f1", 1), ("f1", 4), ("f2", 1), ("f2", 4)]
         assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_revenue_at_risk_keeps_copied_times_out_of_broadcasts(spark):
+    scores = spark.sql("SELECT 1L AS run_id, 'm' AS model, 'a' AS account_id, TIMESTAMP'2024-03-01' AS scored_at, 0.5D AS p_churn")
+    subscriptions = spark.sql("SELECT 's' AS subscription_id, 'a' AS account_id, TIMESTAMP_NTZ'2024-01-01' AS start_date, "
+                              "CAST(NULL AS TIMESTAMP_NTZ) AS end_date, 10 AS mrr_amount")
+    found = revenue_at_risk(scores, subscriptions)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan and not re.search(r"BroadcastExchange.*\n.*Generate explode", plan)
+    assert [(r.active_mrr, r.mrr_at_risk) for r in found.collect()] == [(10.0, 5.0)]
