@@ -15,9 +15,10 @@ def test_anchors_are_never_broadcast(spark):
 
 def test_revenue_at_risk_keeps_copied_times_out_of_broadcasts(spark):
     scores = spark.sql("SELECT 1L AS run_id, 'm' AS model, 'a' AS account_id, TIMESTAMP'2024-03-01' AS scored_at, 0.5D AS p_churn")
-    subscriptions = spark.sql("SELECT 's' AS subscription_id, 'a' AS account_id, TIMESTAMP_NTZ'2024-01-01' AS start_date, "
-                              "CAST(NULL AS TIMESTAMP_NTZ) AS end_date, 10 AS mrr_amount")
+    subscriptions = spark.range(1000).selectExpr(  # more than the times, which are then the side to broadcast
+        "CAST(id AS STRING) AS subscription_id", "'a' AS account_id", "TIMESTAMP_NTZ'2024-01-01' AS start_date",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS end_date", "10 AS mrr_amount")
     found = revenue_at_risk(scores, subscriptions)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Generate explode" in plan and not re.search(r"BroadcastExchange.*\n.*Generate explode", plan)
-    assert [(r.active_mrr, r.mrr_at_risk) for r in found.collect()] == [(10.0, 5.0)]
+    assert [(r.active_mrr, r.mrr_at_risk) for r in found.collect()] == [(10000.0, 5000.0)]
