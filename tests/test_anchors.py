@@ -22,3 +22,14 @@ def test_revenue_at_risk_keeps_copied_times_out_of_broadcasts(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Generate explode" in plan and not re.search(r"BroadcastExchange.*\n.*Generate explode", plan)
     assert [(r.active_mrr, r.mrr_at_risk) for r in found.collect()] == [(10000.0, 5000.0)]
+
+
+def test_revenue_at_risk_broadcasts_nothing(spark):
+    scores = spark.sql("SELECT 1L AS run_id, 'm' AS model, CAST(id AS STRING) AS account_id, TIMESTAMP'2024-03-01' AS scored_at, "
+                       "0.5D AS p_churn FROM range(50)")
+    subscriptions = spark.range(50).selectExpr(
+        "CAST(id AS STRING) AS subscription_id", "CAST(id AS STRING) AS account_id", "TIMESTAMP_NTZ'2024-01-01' AS start_date",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS end_date", "10 AS mrr_amount")
+    found = revenue_at_risk(scores, subscriptions)
+    assert sum(r.mrr_at_risk for r in found.collect()) == 250.0
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()  # the plan as it ran
