@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -317,6 +317,28 @@ def in_groups(shared: DataFrame, links: DataFrame) -> DataFrame:
     return store_table(rows.join(spread.where("least_group < last_group").select("token"), "token"), "shared-shingles")
 
 
+def shared_runs(rows: DataFrame, similarity: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups with a common prefix shingle that may be similar enough.
+
+    Each set's shingles stand in one order, by how many sets have them, so those
+    that two sets share form runs. A pair gets a row where a run begins or ends,
+    not one for each shingle; its values of ``shared`` add up to their number."""
+    # Of each shingle's rows, those of its largest group need not be compared with each other.
+    sizes = rows.groupBy("token", "component").count()
+    largest = sizes.groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("sets"))
+    in_order = Window.partitionBy("id").orderBy("sets", "token")
+    rows = rows.join(largest, "token").withColumns({
+        "before": F.lag("token").over(in_order), "after": F.lead("token").over(in_order), "place": F.row_number().over(in_order)})
+    a, b = rows.where("component <> largest").alias("a"), rows.alias("b")
+    once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id"))
+    begins, ends = (~F.coalesce(F.col(f"a.{c}") == F.col(f"b.{c}"), F.lit(False)) for c in ("before", "after"))
+    place = F.when(F.col("a.id") < F.col("b.id"), F.col("a.place")).otherwise(F.col("b.place"))
+    return a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component"))
+                  & once & (begins | ends) & may_link(similarity)).select(
+        F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), F.least("a.least", "b.least").alias("least"),
+        (F.when(ends, place + 1).otherwise(0) - F.when(begins, place).otherwise(0)).alias("shared"))
+
+
 def linked_sets(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], similarity: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all sets that are similar enough, directly or through others.
 
@@ -332,16 +354,7 @@ def linked_sets(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], sim
         found = verify(stars.select("a.id", "b.id").toDF("a", "b").distinct())
         links = store_table(links.union(found), "shingle-links")
         rows = in_groups(shared, links)
-    # Of each shingle's rows, those of its largest group need not be compared with each other.
-    sizes = rows.groupBy("token", "component").count()
-    largest = sizes.groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    rows = rows.join(largest, "token")
-    a, b = rows.where("component <> largest").alias("a"), rows.alias("b")
-    once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id"))
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component"))
-                   & once & may_link(similarity))
-    pairs = pairs.groupBy(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).agg(
-        F.count("*").alias("shared"), F.min(F.least("a.least", "b.least")).alias("least"))
+    pairs = shared_runs(rows, similarity).groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"))
     return links.union(verify(pairs.where("shared >= least").select("a", "b")))
 
 

@@ -1,6 +1,6 @@
 import random
 
-from churnlens.llm.shingle_join import similar_texts
+from churnlens.llm.shingle_join import VECTOR, shared_runs, similar_texts
 
 
 def plain_groups(rows):
@@ -54,3 +54,19 @@ def test_equals_comparing_all_pairs(spark):
 
 def test_no_rows(spark):
     assert similar_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_one_row_for_each_end_of_a_run(spark):
+    pick = random.Random(3)
+    sets = {0: set(range(100)), 1: set(range(100)), 2: {*range(40), *range(60, 100), 200}, 3: {7}, 4: {200, 300}, 5: {300}, 6: {400}}
+    sets |= {i: set(pick.sample(range(500, 540), 25)) for i in range(10, 20)}
+    groups = {i: 10 if i in (10, 11, 12) else i for i in sets}
+    rows = spark.createDataFrame([(token, i, groups[i], 100, 1, *[0] * VECTOR) for i, found in sets.items() for token in found],
+                                 "token long, id long, component long, n_shingles long, least int, "
+                                 + ", ".join(f"bits{i} long" for i in range(VECTOR)))
+    found = [(r["a"], r["b"], r["shared"]) for r in shared_runs(rows, 80).collect()]
+    totals = {}
+    for a, b, shared in found:
+        totals[a, b] = totals.get((a, b), 0) + shared
+    assert totals == {(a, b): len(sets[a] & sets[b]) for a in sets for b in sets if a < b and groups[a] != groups[b] and sets[a] & sets[b]}
+    assert sum(pair[:2] == (0, 1) for pair in found) <= 2
